@@ -1,0 +1,28 @@
+"""Joins against small reference tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so its cost is bounded too. Beyond the
+    bound Spark plans a shuffle join (and adaptive execution may still broadcast it).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def left_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    on: Column | list[str],
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left join to a reference table, broadcasting it when its size allows."""
+    return left.join(bounded_broadcast(right, max_rows), on, "left")
