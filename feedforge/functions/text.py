@@ -8,6 +8,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedforge._shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Leading or trailing Unicode white space (Spark's trim only removes ASCII spaces).
 _EDGE_WS = r"(?U)^\s+|\s+$"
 
