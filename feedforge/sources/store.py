@@ -54,12 +54,13 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path.rstrip('/')}/{max(names)}"
 
 
-def read_published(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read the newest committed version of a table."""
+def read_published(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """Read the newest committed version of a table (with ``schema`` when it may be empty)."""
     version = current_version(spark, table_path)
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_path}")
-    return spark.read.parquet(version)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
