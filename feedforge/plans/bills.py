@@ -29,7 +29,8 @@ from feedforge.operators.quality import (
 )
 from feedforge.operators.upsert import latest_per_key, upsert_latest
 from feedforge.session import new_run_dir
-from feedforge.sources.feeds import read_feed
+from feedforge.sources.drifted import is_all_text, read_under_contract
+from feedforge.sources.feeds import feed_path, read_feed
 from feedforge.sources.store import publish, read_published
 
 RAW_BILL_COLUMNS = [
@@ -358,6 +359,19 @@ def redelivered_bill_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_drifted_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Text and typed bill exports read per physical schema, under one contract."""
+    paths = [feed_path(root, "bill_feed"), feed_path(root, "bill_feed_typed")]
+
+    def typed(df: DataFrame) -> DataFrame:
+        return accepted_rows(df).select(*CURRENT_BILL_COLUMNS)
+
+    def origin(schema: T.StructType) -> str:
+        return "text" if is_all_text(schema, ("extracted_at",)) else "typed"
+
+    return read_under_contract(spark, paths, typed, origin)
+
+
 def checks_table(values: dict[str, DataFrame], rules: dict[str, Column]) -> DataFrame:
     """(check, value, ok) rows from one-row count frames and the equalities they must meet.
 

@@ -408,3 +408,105 @@ __all__ = [
     "email_claims",
     "sorted_distinct_list",
 ]
+
+
+# ---------------------------------------------------------------------------------------
+# Scoped and fuzzy identity resolution.
+# ---------------------------------------------------------------------------------------
+
+
+def _scoped(key: Column, scope: Column) -> Column:
+    return F.when(key.isNotNull(), F.concat(scope, F.lit("|"), key))
+
+
+def provider_scoped_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Identities resolved separately within each service provider of feed D.
+
+    A user record belongs to the scope of every provider whose D services reference its
+    raw id. Within a scope, records are linked by a shared email or phone; scoping is
+    done by prefixing the keys with the provider, so components never cross providers
+    and one connected-components run resolves all scopes at once.
+    One row per (provider, record): provider, user_key, source_system,
+    scoped_user_id (smallest scoped pair id of the component), component_size.
+    """
+    from feedforge.plans.services import user_id_system
+
+    combined = combined_users(spark, root)
+    refs = (
+        read_feed(spark, root, "services_d")
+        .filter(F.col("provider").isNotNull() & F.col("user_id").isNotNull())
+        .select(
+            F.col("provider"),
+            user_id_system(F.col("user_id")).alias("_sys"),
+            strip_ws(F.col("user_id")).alias("_rid"),
+        )
+        .distinct()
+    )
+    scoped = combined.join(
+        refs, (F.col("source_system") == F.col("_sys")) & (F.col("user_id_raw") == F.col("_rid"))
+    ).select(
+        "provider",
+        "user_key",
+        "source_system",
+        _scoped(F.col("email"), F.col("provider")).alias("scoped_email"),
+        _scoped(F.col("phone_number"), F.col("provider")).alias("scoped_phone"),
+    )
+    resolved = resolve_records(scoped, email="scoped_email", phone="scoped_phone")
+    return resolved.select(
+        "provider", "user_key", "source_system",
+        F.col("global_id").alias("scoped_user_id"), "component_size",
+    )
+
+
+def email_name_key(email: Column, min_length: int = 4) -> Column:
+    """Letters of an email's local part, lower case; NULL when shorter than ``min_length``."""
+    local = F.regexp_replace(F.substring_index(email, "@", 1), r"(?U)[^\p{L}]", "")
+    return F.when(F.length(local) >= min_length, F.lower(local))
+
+
+def phone_near_keys(phone: Column, max_length: int = 15) -> Column:
+    """The phone and each variant with one digit removed (symmetric deletion keys).
+
+    Two phones equal up to one substituted, inserted or removed digit share a key, so
+    near-equal phones meet in an equi-join without comparing all pairs.
+    """
+    n = F.length(phone)
+    variants = F.transform(
+        F.sequence(F.lit(1), F.least(n, F.lit(max_length))),
+        lambda i: F.concat(F.substring(phone, F.lit(1), i - 1), F.substring(phone, i + 1, F.lit(max_length))),
+    )
+    return F.when(phone.isNotNull(), F.array_union(F.array(phone), variants))
+
+
+def fuzzy_identity_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Extends exact identities with records that share a name and a near-equal phone.
+
+    Records are blocked on (letters of the email's local part, phone deletion key). Each
+    block links its identities to the block's smallest identity (a star, so edges grow
+    with the records, not with their pairs), and connected components over exact
+    identities plus these links give the extended identity. One row per record:
+    user_key, source_system, global_user_id, extended_user_id, fuzzy_linked.
+    """
+    from feedforge.operators.graph import connected_components
+
+    members = resolved_members(combined_users(spark, root))
+    blocked = members.select(
+        "global_user_id",
+        email_name_key(F.col("email")).alias("_name"),
+        F.explode(phone_near_keys(F.col("phone_number"))).alias("_phone_key"),
+    ).filter(F.col("_name").isNotNull())
+    block_min = blocked.groupBy("_name", "_phone_key").agg(F.min("global_user_id").alias("_min"))
+    links = (
+        blocked.join(block_min, ["_name", "_phone_key"])
+        .filter(F.col("global_user_id") != F.col("_min"))
+        .select(F.col("global_user_id").alias("a"), F.col("_min").alias("b"))
+        .distinct()
+    )
+    extended = connected_components(links)
+    return members.join(extended, members["global_user_id"] == extended["node"], "left").select(
+        "user_key",
+        "source_system",
+        "global_user_id",
+        F.coalesce(F.col("component"), F.col("global_user_id")).alias("extended_user_id"),
+        F.col("component").isNotNull().alias("fuzzy_linked"),
+    )

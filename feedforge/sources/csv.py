@@ -24,6 +24,8 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -39,5 +41,7 @@ def write_text_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("nullValue", None)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
