@@ -48,7 +48,7 @@ def safe_cast_with_default(c: Column, target: str | T.DataType, default=None) ->
     Text is checked for the target's shape first, so ``'1.0'`` is not a long, ``'y'`` is
     not a boolean and ``'2020'`` is not a date.
     """
-    dtype = T._parse_datatype_string(target) if isinstance(target, str) else target
+    dtype = T.DataType.fromDDL(target) if isinstance(target, str) else target
     cast = _guarded(c, dtype)
     if default is None:
         return cast

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedforge._shipping import ship_by_value
 
@@ -44,7 +45,7 @@ def _nfkc_value(v):
     return unicodedata.normalize("NFKC", v) if isinstance(v, str) else v
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normalisation (full-width letters and signs become ASCII).
 
