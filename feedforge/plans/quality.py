@@ -67,9 +67,10 @@ def mart_rules() -> list[Rule]:
 
 
 def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    members = users.members_of(spark, root)
     return {
-        "dim_unified_users": users.unified_users(spark, root),
-        "fct_user_services": services.user_service_facts(spark, root),
+        "dim_unified_users": users.unified_users(spark, root, members=members),
+        "fct_user_services": services.user_service_facts(spark, root, members=members),
         "fct_bills": bills.fact_bills(spark, root),
         "fct_transactions": transactions.fact_transactions(spark, root),
     }

@@ -173,17 +173,25 @@ def service_fact(linked: DataFrame, catalog: DataFrame, as_of: dt.date = DEFAULT
     )
 
 
-def services_with_links(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
-    members = users.resolved_members(users.combined_users(spark, root))
+def services_with_links(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    keep: tuple[str, ...] = (),
+    members: DataFrame | None = None,
+) -> DataFrame:
+    members = members if members is not None else users.members_of(spark, root)
     services = stage_service_rows(spark, root).dropDuplicates(["service_key"])
     linked = link_services(services, users.crosswalk(members), users.email_claims(members))
     catalog = stage_catalog_rows(read_feed(spark, root, "service_catalog"))
     return service_fact(linked, catalog, as_of, keep)
 
 
-def user_service_facts(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def user_service_facts(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, members: DataFrame | None = None
+) -> DataFrame:
     """The user-services fact as a lazy DataFrame (not stored)."""
-    return services_with_links(spark, root, as_of)
+    return services_with_links(spark, root, as_of, members=members)
 
 
 def service_rules() -> list[Rule]:
@@ -217,9 +225,10 @@ def build_user_services(
     dim: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     loaded_at: dt.datetime | None = None,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Full rebuild of the stored fact; checks keys and the user reference before publishing."""
-    fact = user_service_facts(spark, root, as_of).checkpoint(eager=True)
+    fact = user_service_facts(spark, root, as_of, members).checkpoint(eager=True)
     raise_on_errors(quality_report({"fct_user_services": fact, "dim_unified_users": dim}, service_rules()))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     publish(fact.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of)), table_path)
@@ -229,7 +238,8 @@ def build_user_services(
 def fct_user_services(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Whole service job: linked, catalog-aligned services stored as one row per service."""
     table = f"{out_dir or new_run_dir(spark, 'fct_user_services')}/fct_user_services"
-    build_user_services(spark, root, table, users.unified_users(spark, root), as_of)
+    members = users.members_of(spark, root)
+    build_user_services(spark, root, table, users.unified_users(spark, root, members=members), as_of, members=members)
     return read_published(spark, table).select(*FACT_COLUMNS)
 
 
@@ -252,8 +262,9 @@ def fct_user_services_as_written(spark: SparkSession, root: str, as_of: dt.date
 
 def active_user_services(spark: SparkSession, root: str) -> DataFrame:
     """Per active unified user with services: distinct services, categories and names."""
-    dim = users.unified_users(spark, root).filter(F.col("is_active"))
-    fact = user_service_facts(spark, root)
+    members = users.members_of(spark, root)
+    dim = users.unified_users(spark, root, members=members).filter(F.col("is_active"))
+    fact = user_service_facts(spark, root, members=members)
     names = F.array_sort(F.collect_set("service_name_canonical"))
     return (
         dim.join(fact, dim["user_id"] == fact["unified_user_id"])
@@ -335,8 +346,9 @@ def service_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     """Service-to-user references with no unified user; NULL references pass."""
-    fact = user_service_facts(spark, root).filter(F.col("unified_user_id").isNotNull())
-    parent = users.unified_users(spark, root).select(F.col("user_id").alias("_uid"))
+    members = users.members_of(spark, root)
+    fact = user_service_facts(spark, root, members=members).filter(F.col("unified_user_id").isNotNull())
+    parent = users.unified_users(spark, root, members=members).select(F.col("user_id").alias("_uid"))
     flagged = fact.join(parent, F.col("unified_user_id") == F.col("_uid"), "left").select(
         F.col("_uid").isNull().alias("_missing")
     )

@@ -271,9 +271,21 @@ def user_survivorship(spark: SparkSession, root: str) -> DataFrame:
     return survivors(resolved_members(combined_users(spark, root)))
 
 
-def unified_users(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def members_of(spark: SparkSession, root: str) -> DataFrame:
+    """Combined user records with their resolved identity.
+
+    Identity resolution runs (and checkpoints) when this is called; pass the result to
+    the functions below that accept ``members`` so one job resolves identities once.
+    """
+    return resolved_members(combined_users(spark, root))
+
+
+def unified_users(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, members: DataFrame | None = None
+) -> DataFrame:
     """The unified-user dimension as a lazy DataFrame (not stored)."""
-    return dimension(survivors(resolved_members(combined_users(spark, root))), as_of)
+    members = members if members is not None else members_of(spark, root)
+    return dimension(survivors(members), as_of)
 
 
 def build_unified_users(
@@ -282,9 +294,10 @@ def build_unified_users(
     table_path: str,
     as_of: dt.date = DEFAULT_AS_OF,
     loaded_at: dt.datetime | None = None,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Full rebuild of the stored dimension; checks the key before publishing."""
-    dim = unified_users(spark, root, as_of).checkpoint(eager=True)
+    dim = unified_users(spark, root, as_of, members).checkpoint(eager=True)
     require_unique_not_null(dim, "user_id", "dim_unified_users")
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     publish(dim.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of)), table_path)
