@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tests.bags import bag
+
 import hashlib
 import random
 
@@ -125,7 +127,7 @@ def test_as_written_dimension_equals_survivorship_over_membership(spark, odd):
     members = membership.join(combined, "user_key").withColumnRenamed("pair_id", "global_user_id")
     brute = users.dimension(users.survivors(members))
     fast = users.as_written_dimension(combined)
-    assert sorted(map(tuple, brute.collect())) == sorted(map(tuple, fast.collect()))
+    assert bag(brute) == bag(fast)
 
 
 def test_survivorship_rules(spark):
