@@ -422,3 +422,96 @@ def reconcile_bills(spark: SparkSession, root: str) -> DataFrame:
         "fact_without_source": F.col("fact_without_source") == 0,
     }
     return checks_table(values, rules)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, the raw tables registered as views under their names) stating
+# what the billing queries return; the tests compare the Spark jobs with it.
+# ---------------------------------------------------------------------------------------
+
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_SENTINEL = "CASE WHEN lower(" + _TRIM + ") IN ('', 'null', '0000-00-00') THEN NULL ELSE {c} END"
+_LOCAL_TIME = (
+    "CASE WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?$')"
+    " THEN timezone('Asia/Riyadh', timezone('UTC', try_cast({s} AS TIMESTAMP)))"
+    " WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')"
+    " THEN timezone('Asia/Riyadh', try_cast({s} AS TIMESTAMPTZ))"
+    " WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_cast({s} AS DATE) AS TIMESTAMP) END"
+)
+_NUMBER = "CASE WHEN regexp_matches({s}, '^-?[0-9]+(\\.[0-9]+)?$') THEN try_cast({s} AS DOUBLE) END"
+
+
+def _t(col: str) -> str:
+    return _TRIM.format(c=col)
+
+
+STAGED_BILLS_SQL = (
+    "WITH n AS (SELECT "
+    + ", ".join(
+        f"{_SENTINEL.format(c=c)} AS {c}"
+        for c in ["bill_id", "billing_system_reference_no", "customer_id", "payment_date", "amount", "vat",
+                  "total_amount", "currency", "status", "created_at"]
+    )
+    + ", extracted_at FROM bill_feed), "
+    "s AS (SELECT "
+    f"CASE WHEN regexp_matches({_t('bill_id')}, '^[0-9]+$') THEN try_cast({_t('bill_id')} AS BIGINT) END AS bill_id, "
+    "billing_system_reference_no, customer_id, "
+    f"{_LOCAL_TIME.format(s=_t('payment_date'))} AS payment_date, "
+    f"{_NUMBER.format(s=_t('amount'))} AS amount, "
+    f"{_NUMBER.format(s=_t('vat'))} AS vat, "
+    f"{_NUMBER.format(s=_t('total_amount'))} AS total_amount, "
+    f"upper({_t('currency')}) AS currency_code, "
+    f"lower({_t('status')}) AS payment_status, "
+    f"{_LOCAL_TIME.format(s=_t('created_at'))} AS created_at, "
+    "extracted_at FROM n) "
+    "SELECT bill_id, billing_system_reference_no, customer_id, payment_date, amount, vat, total_amount, "
+    "currency_code, payment_status, created_at, extracted_at, len(reject_reasons) = 0 AS is_valid_record, "
+    "reject_reasons FROM (SELECT *, list_sort(list_filter(["
+    "CASE WHEN amount IS NULL THEN 'amount' END, CASE WHEN bill_id IS NULL THEN 'bill_id' END, "
+    "CASE WHEN payment_date IS NULL THEN 'payment_date' END, "
+    "CASE WHEN billing_system_reference_no IS NULL THEN 'reference_no' END, "
+    "CASE WHEN vat IS NULL THEN 'vat' END], lambda x: x IS NOT NULL)) AS reject_reasons FROM s)"
+)
+
+BILLS_FACT_SQL = (
+    f"WITH staged AS ({STAGED_BILLS_SQL}), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY bill_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER)
+    + ") AS rn FROM staged WHERE is_valid_record) "
+    "SELECT bill_id, billing_system_reference_no, customer_id, payment_date, amount, vat, total_amount, "
+    "currency_code, payment_status, created_at, "
+    "CASE WHEN amount = 0 THEN NULL ELSE round(vat / amount * 100, 2) END AS vat_percentage, "
+    "CAST(payment_date AS DATE) AS payment_date_key, "
+    "CAST(year(payment_date) AS BIGINT) AS payment_year, CAST(month(payment_date) AS BIGINT) AS payment_month, "
+    "CAST(day(payment_date) AS BIGINT) AS payment_day, CAST(dayofweek(payment_date) + 1 AS BIGINT) AS payment_day_of_week, "
+    "CAST(date_diff('day', CAST(created_at AS DATE), CAST(payment_date AS DATE)) AS BIGINT) AS days_to_payment, "
+    "CAST(CASE WHEN payment_status = 'paid' THEN 1 ELSE 0 END AS BIGINT) AS is_paid, "
+    "CAST(CASE WHEN payment_status = 'failed' THEN 1 ELSE 0 END AS BIGINT) AS is_failed, "
+    "CAST(CASE WHEN payment_status = 'pending' THEN 1 ELSE 0 END AS BIGINT) AS is_pending "
+    "FROM ranked WHERE rn = 1"
+)
+
+DAILY_PAYMENT_SUMMARY_SQL = (
+    f"WITH fact AS ({BILLS_FACT_SQL}) "
+    "SELECT payment_date_key, currency_code, count(*) AS transaction_count, sum(amount) AS total_amount, "
+    "sum(vat) AS total_vat, sum(total_amount) AS grand_total, avg(vat_percentage) AS avg_vat_percentage, "
+    "CAST(sum(is_paid) AS BIGINT) AS paid_count, CAST(sum(is_failed) AS BIGINT) AS failed_count, "
+    "CAST(sum(is_pending) AS BIGINT) AS pending_count FROM fact GROUP BY payment_date_key, currency_code"
+)
+
+PAYMENT_STATUS_DISTRIBUTION_SQL = (
+    f"WITH fact AS ({BILLS_FACT_SQL}) "
+    "SELECT payment_status, count(*) AS bill_count, sum(total_amount) AS total_amount, avg(total_amount) AS avg_amount, "
+    "min(total_amount) AS min_amount, max(total_amount) AS max_amount FROM fact GROUP BY payment_status"
+)
+
+BILLS_BY_STATUS_SQL = (
+    f"WITH fact AS ({BILLS_FACT_SQL}) "
+    "SELECT payment_status, count(*) AS bill_count, sum(total_amount) AS total FROM fact GROUP BY payment_status"
+)
+
+REDELIVERED_BILL_ROWS_SQL = (
+    "SELECT bill_id, extracted_at, customer_id, status, count(*) AS copies FROM bill_feed GROUP BY "
+    + ", ".join(RAW_BILL_COLUMNS)
+    + " HAVING count(*) >= 2"
+)

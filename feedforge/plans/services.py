@@ -355,3 +355,25 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     return flagged.agg(
         F.count("*").alias("checked"), F.count_if(F.col("_missing")).alias("failures")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the catalog queries; tests compare.
+# ---------------------------------------------------------------------------------------
+
+STAGED_CATALOG_SQL = (
+    "SELECT upper(regexp_replace(service_code, '^\\s+|\\s+$', '', 'g')) AS service_code, "
+    "canonical_service_name, service_category, description FROM service_catalog"
+)
+
+CATALOG_MISSES_SQL = (
+    "WITH s AS ("
+    "SELECT DISTINCT md5(source_system || '|' || CAST(service_id AS VARCHAR)) AS service_key, source_system, "
+    "upper(regexp_replace(service_code, '^\\s+|\\s+$', '', 'g')) AS code FROM services_d "
+    "UNION ALL "
+    "SELECT DISTINCT md5(source_system || '|' || svc_id), source_system, "
+    "upper(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) FROM services_e), "
+    f"c AS ({STAGED_CATALOG_SQL}) "
+    "SELECT code, source_system, count(DISTINCT service_key) AS service_count FROM s "
+    "WHERE code IS NULL OR code NOT IN (SELECT service_code FROM c) GROUP BY code, source_system"
+)

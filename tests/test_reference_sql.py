@@ -1,0 +1,71 @@
+"""The Spark jobs against reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from feedforge.plans import bills, quality, services
+
+TABLES = ["bill_feed", "services_d", "services_e", "service_catalog", "txn_feed", "users_a"]
+
+CASES = [
+    ("stage_bills", bills.stage_bills, bills.STAGED_BILLS_SQL),
+    ("daily_payment_summary", bills.daily_payment_summary, bills.DAILY_PAYMENT_SUMMARY_SQL),
+    ("payment_status_distribution", bills.payment_status_distribution, bills.PAYMENT_STATUS_DISTRIBUTION_SQL),
+    ("bills_by_status", bills.bills_by_status, bills.BILLS_BY_STATUS_SQL),
+    ("redelivered_bill_rows", bills.redelivered_bill_rows, bills.REDELIVERED_BILL_ROWS_SQL),
+    ("stage_catalog", services.stage_catalog, services.STAGED_CATALOG_SQL),
+    ("catalog_misses", services.catalog_misses, services.CATALOG_MISSES_SQL),
+    ("check_unique", quality.check_unique, quality.REPEATED_KEY_VALUES_SQL),
+]
+
+
+def duck_rows(root, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+def key_of(row):
+    return tuple("" if v is None else (f"{v:.2f}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=0.006)
+    return a == b
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_equals_reference_sql(spark, data_dir, name, job, sql, scale):
+    root = os.path.join(data_dir, scale)
+    spark_df = job(spark, root)
+    got = [tuple(norm(v) for v in r) for r in spark_df.collect()]
+    want = [tuple(norm(v) for v in r) for r in duck_rows(root, sql)]
+    if name == "stage_bills":
+        # extracted_at comes back as an instant in both; compare in UTC
+        got = [tuple(norm(v.astimezone(dt.timezone.utc)) if isinstance(v, dt.datetime) and i == 10 else v for i, v in enumerate(r)) for r in got]
+    assert len(got) == len(want)
+    got.sort(key=key_of)
+    want.sort(key=key_of)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        assert all(same(x, y) for x, y in zip(g, w)), (g, w)
