@@ -445,33 +445,37 @@ def _t(col: str) -> str:
     return _TRIM.format(c=col)
 
 
-STAGED_BILLS_SQL = (
-    "WITH n AS (SELECT "
-    + ", ".join(
-        f"{_SENTINEL.format(c=c)} AS {c}"
-        for c in ["bill_id", "billing_system_reference_no", "customer_id", "payment_date", "amount", "vat",
-                  "total_amount", "currency", "status", "created_at"]
+def _staged_bills_sql(source: str, raw: bool = False) -> str:
+    text_cols = ["bill_id", "billing_system_reference_no", "customer_id", "payment_date", "amount", "vat",
+                 "total_amount", "currency", "status", "created_at"]
+    keep_raw = (", " + ", ".join(f"{c} AS raw_{c}" for c in RAW_BILL_COLUMNS)) if raw else ""
+    pass_raw = (", " + ", ".join(f"raw_{c}" for c in RAW_BILL_COLUMNS)) if raw else ""
+    return (
+        "WITH n AS (SELECT "
+        + ", ".join(f"{_SENTINEL.format(c=c)} AS {c}" for c in text_cols)
+        + f", extracted_at{keep_raw} FROM {source}), "
+        "s AS (SELECT "
+        f"CASE WHEN regexp_matches({_t('bill_id')}, '^[0-9]+$') THEN try_cast({_t('bill_id')} AS BIGINT) END AS bill_id, "
+        "billing_system_reference_no, customer_id, "
+        f"{_LOCAL_TIME.format(s=_t('payment_date'))} AS payment_date, "
+        f"{_NUMBER.format(s=_t('amount'))} AS amount, "
+        f"{_NUMBER.format(s=_t('vat'))} AS vat, "
+        f"{_NUMBER.format(s=_t('total_amount'))} AS total_amount, "
+        f"upper({_t('currency')}) AS currency_code, "
+        f"lower({_t('status')}) AS payment_status, "
+        f"{_LOCAL_TIME.format(s=_t('created_at'))} AS created_at, "
+        f"extracted_at{pass_raw} FROM n) "
+        "SELECT bill_id, billing_system_reference_no, customer_id, payment_date, amount, vat, total_amount, "
+        "currency_code, payment_status, created_at, extracted_at, len(reject_reasons) = 0 AS is_valid_record, "
+        f"reject_reasons{pass_raw} FROM (SELECT *, list_sort(list_filter(["
+        "CASE WHEN amount IS NULL THEN 'amount' END, CASE WHEN bill_id IS NULL THEN 'bill_id' END, "
+        "CASE WHEN payment_date IS NULL THEN 'payment_date' END, "
+        "CASE WHEN billing_system_reference_no IS NULL THEN 'reference_no' END, "
+        "CASE WHEN vat IS NULL THEN 'vat' END], lambda x: x IS NOT NULL)) AS reject_reasons FROM s)"
     )
-    + ", extracted_at FROM bill_feed), "
-    "s AS (SELECT "
-    f"CASE WHEN regexp_matches({_t('bill_id')}, '^[0-9]+$') THEN try_cast({_t('bill_id')} AS BIGINT) END AS bill_id, "
-    "billing_system_reference_no, customer_id, "
-    f"{_LOCAL_TIME.format(s=_t('payment_date'))} AS payment_date, "
-    f"{_NUMBER.format(s=_t('amount'))} AS amount, "
-    f"{_NUMBER.format(s=_t('vat'))} AS vat, "
-    f"{_NUMBER.format(s=_t('total_amount'))} AS total_amount, "
-    f"upper({_t('currency')}) AS currency_code, "
-    f"lower({_t('status')}) AS payment_status, "
-    f"{_LOCAL_TIME.format(s=_t('created_at'))} AS created_at, "
-    "extracted_at FROM n) "
-    "SELECT bill_id, billing_system_reference_no, customer_id, payment_date, amount, vat, total_amount, "
-    "currency_code, payment_status, created_at, extracted_at, len(reject_reasons) = 0 AS is_valid_record, "
-    "reject_reasons FROM (SELECT *, list_sort(list_filter(["
-    "CASE WHEN amount IS NULL THEN 'amount' END, CASE WHEN bill_id IS NULL THEN 'bill_id' END, "
-    "CASE WHEN payment_date IS NULL THEN 'payment_date' END, "
-    "CASE WHEN billing_system_reference_no IS NULL THEN 'reference_no' END, "
-    "CASE WHEN vat IS NULL THEN 'vat' END], lambda x: x IS NOT NULL)) AS reject_reasons FROM s)"
-)
+
+
+STAGED_BILLS_SQL = _staged_bills_sql("bill_feed")
 
 BILLS_FACT_SQL = (
     f"WITH staged AS ({STAGED_BILLS_SQL}), "
@@ -515,3 +519,41 @@ REDELIVERED_BILL_ROWS_SQL = (
     + ", ".join(RAW_BILL_COLUMNS)
     + " HAVING count(*) >= 2"
 )
+
+CURRENT_BILLS_SQL = (
+    f"WITH staged AS ({STAGED_BILLS_SQL}), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY bill_id ORDER BY "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER)
+    + ") AS rn FROM staged WHERE is_valid_record) SELECT "
+    + ", ".join(CURRENT_BILL_COLUMNS)
+    + " FROM ranked WHERE rn = 1"
+)
+
+BILL_AMOUNT_MISMATCH_SQL = (
+    f"WITH fact AS ({BILLS_FACT_SQL}) "
+    "SELECT bill_id, amount, vat, total_amount, vat_percentage, total_amount - amount - vat AS difference FROM fact "
+    "WHERE total_amount IS NULL OR abs(total_amount - amount - vat) > 0.005 "
+    "OR (vat_percentage IS NOT NULL AND vat_percentage <> 15.0)"
+)
+
+BILLS_BY_REFERENCE_SQL = (
+    f"WITH fact AS ({BILLS_FACT_SQL}) "
+    "SELECT bill_id, billing_system_reference_no, customer_id, payment_date, total_amount, payment_status "
+    "FROM fact WHERE starts_with(billing_system_reference_no, 'REF-')"
+)
+
+CUSTOMER_MONTHLY_BILLING_SQL = (
+    f"WITH fact AS ({BILLS_FACT_SQL}) "
+    "SELECT customer_id, payment_year, payment_month, count(*) AS bill_count, "
+    "coalesce(sum(CASE WHEN is_paid = 1 THEN total_amount END), 0.0) AS paid_total, "
+    "CAST(sum(is_failed) AS BIGINT) AS failed_count, "
+    "CASE WHEN count(currency_code) > 0 THEN array_to_string(list_sort(list_distinct(list(currency_code))), ',') END AS currencies "
+    "FROM fact WHERE payment_date_key IS NOT NULL GROUP BY customer_id, payment_year, payment_month"
+)
+
+BILL_REJECTS_SQL = (
+    f"WITH staged AS ({_staged_bills_sql('(SELECT DISTINCT * FROM bill_feed)', raw=True)}) "
+    "SELECT raw_bill_id AS bill_id, raw_billing_system_reference_no AS billing_system_reference_no, "
+    "raw_payment_date AS payment_date, raw_amount AS amount, raw_vat AS vat, raw_extracted_at AS extracted_at, "
+    "reject_reasons FROM staged WHERE NOT is_valid_record"
+)

@@ -19,6 +19,12 @@ CASES = [
     ("payment_status_distribution", bills.payment_status_distribution, bills.PAYMENT_STATUS_DISTRIBUTION_SQL),
     ("bills_by_status", bills.bills_by_status, bills.BILLS_BY_STATUS_SQL),
     ("redelivered_bill_rows", bills.redelivered_bill_rows, bills.REDELIVERED_BILL_ROWS_SQL),
+    ("bill_upsert_latest", bills.bill_upsert_latest, bills.CURRENT_BILLS_SQL),
+    ("fct_bills", bills.fct_bills, bills.BILLS_FACT_SQL),
+    ("bill_amount_mismatch", bills.bill_amount_mismatch, bills.BILL_AMOUNT_MISMATCH_SQL),
+    ("bills_by_reference", bills.bills_by_reference, bills.BILLS_BY_REFERENCE_SQL),
+    ("customer_monthly_billing", bills.customer_monthly_billing, bills.CUSTOMER_MONTHLY_BILLING_SQL),
+    ("bill_rejects", bills.bill_rejects, bills.BILL_REJECTS_SQL),
     ("stage_catalog", services.stage_catalog, services.STAGED_CATALOG_SQL),
     ("catalog_misses", services.catalog_misses, services.CATALOG_MISSES_SQL),
     ("check_unique", quality.check_unique, quality.REPEATED_KEY_VALUES_SQL),
@@ -60,9 +66,9 @@ def test_job_equals_reference_sql(spark, data_dir, name, job, sql, scale):
     spark_df = job(spark, root)
     got = [tuple(norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(norm(v) for v in r) for r in duck_rows(root, sql)]
-    if name == "stage_bills":
-        # extracted_at comes back as an instant in both; compare in UTC
-        got = [tuple(norm(v.astimezone(dt.timezone.utc)) if isinstance(v, dt.datetime) and i == 10 else v for i, v in enumerate(r)) for r in got]
+    instants = [i for i, f in enumerate(spark_df.schema.fields) if f.dataType.typeName() == "timestamp"]
+    # instants come back in the session zone from Spark and in UTC from DuckDB
+    got = [tuple(norm(v.astimezone(dt.timezone.utc)) if i in instants and v is not None else v for i, v in enumerate(r)) for r in got]
     assert len(got) == len(want)
     got.sort(key=key_of)
     want.sort(key=key_of)
