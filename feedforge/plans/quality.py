@@ -172,9 +172,14 @@ def check_freshness(
     )
 
 
+def materialized_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four marts, each checkpointed once so every rule reads stored rows."""
+    return {name: df.checkpoint(eager=True) for name, df in mart_frames(spark, root).items()}
+
+
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the declared rule set over the four marts."""
-    return quality_report(mart_frames(spark, root), mart_rules())
+    return quality_report(materialized_marts(spark, root), mart_rules())
 
 
 def store_failures(failures: DataFrame, path: str) -> None:
@@ -185,7 +190,7 @@ def store_failures(failures: DataFrame, path: str) -> None:
 def stored_test_failures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Failing rows of every rule, stored one folder per rule, read back."""
     path = f"{out_dir or new_run_dir(spark, 'stored_test_failures')}/test_failures"
-    failures = failing_rows(mart_frames(spark, root), mart_rules(), MART_KEYS)
+    failures = failing_rows(materialized_marts(spark, root), mart_rules(), MART_KEYS)
     store_failures(failures, path)
     stored = read_published(spark, path, failures.schema)
     return stored.select("rule_id", "failing_key", "n")
