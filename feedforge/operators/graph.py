@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.session import ensure_checkpoint_dir
+from feedforge.session import cut_lineage
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -66,11 +66,9 @@ def connected_components(
     Node labels may be any orderable type. Raises ``ComponentsDidNotConverge`` if
     ``max_rounds`` rounds do not reach a star forest.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = _canonical(edges, src, dst).checkpoint(eager=True)
+    e = cut_lineage(_canonical(edges, src, dst))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = cut_lineage(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
     else:

@@ -28,7 +28,7 @@ from feedforge.operators.quality import (
     quality_report,
 )
 from feedforge.operators.upsert import latest_per_key, upsert_latest
-from feedforge.session import new_run_dir
+from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.drifted import is_all_text, read_under_contract
 from feedforge.sources.feeds import feed_path, read_feed
 from feedforge.sources.store import publish, read_published
@@ -257,7 +257,7 @@ def build_bills(
     """Whole billing job: quarantine, stored fact (by payment year and month), quality report."""
     raw = raw_bills(spark, root)
     publish(reject_rows(raw), f"{out_dir}/bill_rejects")
-    fact = bills_fact(current_bills(accepted_rows(raw))).checkpoint(eager=True)
+    fact = cut_lineage(bills_fact(current_bills(accepted_rows(raw))))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     stored = fact.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of).cast("date"))
     publish(stored, f"{out_dir}/fct_bills", partition_by=("payment_year", "payment_month"))

@@ -20,7 +20,7 @@ from feedforge.operators.quality import (
     quality_report,
 )
 from feedforge.plans import bills, services, transactions, users
-from feedforge.session import new_run_dir
+from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
 from feedforge.sources.store import publish, read_published
 
@@ -174,7 +174,7 @@ def check_freshness(
 
 def materialized_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four marts, each checkpointed once so every rule reads stored rows."""
-    return {name: df.checkpoint(eager=True) for name, df in mart_frames(spark, root).items()}
+    return {name: cut_lineage(df) for name, df in mart_frames(spark, root).items()}
 
 
 def quality_report_job(spark: SparkSession, root: str) -> DataFrame:

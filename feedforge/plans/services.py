@@ -21,7 +21,7 @@ from feedforge.functions.times import LOCAL_ZONE, to_local_time
 from feedforge.operators.lookup import bounded_broadcast
 from feedforge.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, quality_report, raise_on_errors
 from feedforge.plans import users
-from feedforge.session import new_run_dir
+from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
 from feedforge.sources.store import publish, read_published
 
@@ -228,7 +228,7 @@ def build_user_services(
     members: DataFrame | None = None,
 ) -> DataFrame:
     """Full rebuild of the stored fact; checks keys and the user reference before publishing."""
-    fact = user_service_facts(spark, root, as_of, members).checkpoint(eager=True)
+    fact = cut_lineage(user_service_facts(spark, root, as_of, members))
     raise_on_errors(quality_report({"fct_user_services": fact, "dim_unified_users": dim}, service_rules()))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     publish(fact.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of)), table_path)

@@ -26,7 +26,7 @@ from feedforge.functions.text import nfkc, strip_ws
 from feedforge.functions.times import LOCAL_ZONE
 from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule
 from feedforge.operators.semistructured import JsonField, dead_letters, flatten, key_registry, parse_column
-from feedforge.session import new_run_dir
+from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
 from feedforge.sources.store import publish, read_published
 
@@ -184,7 +184,7 @@ def build_transactions(
 
     The parsed distinct rows are checkpointed so both outputs read one parse.
     """
-    parsed = parsed_rows(raw_transactions(spark, root).distinct()).checkpoint(eager=True)
+    parsed = cut_lineage(parsed_rows(raw_transactions(spark, root).distinct()))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     dlq = dead_letters(parsed, "transaction_data").select(*DEAD_LETTER_COLUMNS)
     publish(dlq.withColumn("_detected_at", stamp), f"{out_dir}/transaction_dead_letters")

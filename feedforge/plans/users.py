@@ -21,7 +21,7 @@ from feedforge.functions.times import LOCAL_ZONE, to_local_time
 from feedforge.operators.identity import contact_pairs, one_hop_membership, resolve_records
 from feedforge.operators.quality import require_unique_not_null
 from feedforge.operators.survivorship import SurvivorshipRules, sorted_distinct_list, survive
-from feedforge.session import new_run_dir
+from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
 from feedforge.sources.store import publish, read_published
 
@@ -297,7 +297,7 @@ def build_unified_users(
     members: DataFrame | None = None,
 ) -> DataFrame:
     """Full rebuild of the stored dimension; checks the key before publishing."""
-    dim = unified_users(spark, root, as_of, members).checkpoint(eager=True)
+    dim = cut_lineage(unified_users(spark, root, as_of, members))
     require_unique_not_null(dim, "user_id", "dim_unified_users")
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     publish(dim.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of)), table_path)

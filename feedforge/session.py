@@ -52,3 +52,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; never reused, never removed."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{storage_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def cut_lineage(df):
+    """Reliable checkpoint computed once: persisted first so writing it does not recompute."""
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
