@@ -557,3 +557,22 @@ BILL_REJECTS_SQL = (
     "raw_payment_date AS payment_date, raw_amount AS amount, raw_vat AS vat, raw_extracted_at AS extracted_at, "
     "reject_reasons FROM staged WHERE NOT is_valid_record"
 )
+
+
+def bill_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per bill: how many distinct valid versions arrived and the status sequence.
+
+    One row per bill_id among valid staged rows (exact redeliveries once): versions,
+    first_extracted_at, last_extracted_at, statuses (the payment_status of each version
+    in extraction order, joined by '>'), final_status (that of the current version).
+    A long pending-to-paid gap measures settlement delay at the gateway.
+    """
+    accepted = accepted_rows(raw_bills(spark, root).distinct()).select(*CURRENT_BILL_COLUMNS)
+    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in VERSION_ORDER])))
+    return accepted.groupBy("bill_id").agg(
+        F.count("*").alias("versions"),
+        F.min("extracted_at").alias("first_extracted_at"),
+        F.max("extracted_at").alias("last_extracted_at"),
+        F.array_join(F.transform(ordered, lambda v: F.coalesce(v["payment_status"], F.lit("null"))), ">").alias("statuses"),
+        F.max_by("payment_status", F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("final_status"),
+    )

@@ -169,8 +169,12 @@ def stage_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The transactions fact as a lazy DataFrame (not stored)."""
-    return transactions_fact(stage_transaction_rows(raw_transactions(spark, root).distinct()), as_of)
+    """The transactions fact, computed once and checkpointed.
+
+    Reports filter the fact on flattened columns; without the checkpoint Catalyst would
+    push those filters below the flattening and parse each document once per predicate.
+    """
+    return cut_lineage(transactions_fact(stage_transaction_rows(raw_transactions(spark, root).distinct()), as_of))
 
 
 def build_transactions(

@@ -523,3 +523,19 @@ def fuzzy_identity_matching(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("component"), F.col("global_user_id")).alias("extended_user_id"),
         F.col("component").isNotNull().alias("fuzzy_linked"),
     )
+
+
+def identity_component_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved identities by size: how many people combine n distinct contact pairs.
+
+    One row per component_size with identities (people of that size) and records (their
+    member records). A growing tail of very large components is the sign of a hot
+    contact key (a placeholder phone or shared mailbox) over-merging people.
+    """
+    members = members_of(spark, root)
+    per_identity = members.groupBy("global_user_id").agg(
+        F.first("component_size").alias("component_size"), F.count("*").alias("records")
+    )
+    return per_identity.groupBy("component_size").agg(
+        F.count("*").alias("identities"), F.sum("records").alias("records")
+    )
