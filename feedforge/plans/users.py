@@ -21,6 +21,7 @@ from feedforge.functions.times import LOCAL_ZONE, to_local_time
 from feedforge.operators.identity import contact_pairs, one_hop_membership, resolve_records
 from feedforge.operators.quality import require_unique_not_null
 from feedforge.operators.survivorship import SurvivorshipRules, sorted_distinct_list, survive
+from feedforge.operators.windows import running_rank
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
 from feedforge.sources.store import publish, read_published
@@ -104,13 +105,15 @@ def priority_rank(source: Column, priorities: dict[str, int] = SOURCE_PRIORITY,
 def combine(staged: DataFrame, priorities: dict[str, int] = SOURCE_PRIORITY) -> DataFrame:
     """Distinct contactable records with source priority and per-pair freshness rank."""
     contactable = staged.distinct().filter(F.col("email").isNotNull() | F.col("phone_number").isNotNull())
-    fresh = Window.partitionBy("email", "phone_number").orderBy(
-        F.col("last_updated").desc_nulls_last(), F.col("user_key").desc()
-    )
-    return contactable.select(
+    ranked = contactable.select(
         *STAGED_USER_COLUMNS,
         priority_rank(F.col("source_system"), priorities).alias("source_priority_rank"),
-        F.row_number().over(fresh).cast("bigint").alias("freshness_rank"),
+    )
+    return running_rank(
+        ranked,
+        ["email", "phone_number"],
+        [F.col("last_updated").desc_nulls_last(), F.col("user_key").desc()],
+        rank_col="freshness_rank",
     )
 
 
