@@ -4,8 +4,8 @@ A plain ``Window.partitionBy(keys)`` sends every row of a key to one task; a key
 third of the table then runs in a single task. Here the rows are range-partitioned on the
 group keys *and* the order, so a hot group spans many partitions; each partition numbers
 its slice locally, and the slices' counts are turned into per-slice offsets by a window
-over one row per (slice, group). The result equals the plain window whenever ``order``
-breaks ties.
+over one row per (slice, group). The slice assignment is checkpointed once, so both uses
+read the same one. The result equals the plain window whenever ``order`` breaks ties.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedforge.session import cut_lineage
+
 
 def running_rank(
     df: DataFrame,
@@ -29,7 +31,10 @@ def running_rank(
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
-    sliced = df.repartitionByRange(n, *key_cols, *order).withColumn("_slice", F.spark_partition_id())
+    # The slice of each row is sampled once and stored, so the local numbering and the
+    # per-slice counts below read the same assignment (two range exchanges would sample
+    # two different sets of bounds).
+    sliced = cut_lineage(df.repartitionByRange(n, *key_cols, *order).withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy("_slice", *keys).orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     numbered = sliced.withColumn("_local_rank", F.row_number().over(local))

@@ -35,3 +35,13 @@ def test_combine_freshness_rank_matches_window(spark, odd):
     w = Window.partitionBy("email", "phone_number").orderBy(F.col("last_updated").desc_nulls_last(), F.col("user_key").desc())
     want = combined.drop("freshness_rank").withColumn("freshness_rank", F.row_number().over(w).cast("bigint"))
     assert bag(combined) == bag(want)
+
+
+def test_running_rank_keeps_every_row_when_reused(spark):
+    # made-up rows; the ranked frame is checkpointed and counted, which executes it more than once
+    rows = [(f"g{i % 5}" if i % 3 else None, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, t long")
+    ranked = running_rank(df, ["g"], [F.col("t")], num_slices=9)
+    stored = ranked.checkpoint(eager=True)
+    assert stored.count() == 5000
+    assert stored.groupBy("g").agg(F.max("rank").alias("m"), F.count("*").alias("n")).filter("m != n").count() == 0
