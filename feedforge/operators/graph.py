@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.session import cut_lineage
+from feedforge.session import ensure_checkpoint_dir
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -66,9 +66,12 @@ def connected_components(
     Node labels may be any orderable type. Raises ``ComponentsDidNotConverge`` if
     ``max_rounds`` rounds do not reach a star forest.
     """
-    e = cut_lineage(_canonical(edges, src, dst))
+    # A plain reliable checkpoint: writing it re-runs only the round's last stage, which
+    # reads the shuffle files the round already produced.
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = _canonical(edges, src, dst).checkpoint(eager=True)
     for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
             break
     else:

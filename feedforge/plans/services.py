@@ -245,7 +245,7 @@ def fct_user_services(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
 
 def fct_user_services_as_written(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Only email-referenced services link, to every pair-level user with that email."""
-    dim = users.as_written_dimension(users.combined_users(spark, root)).select(
+    dim = users.as_written_dimension(users.contact_records(spark, root)).select(
         F.col("email").alias("_em"), F.col("user_id").alias("unified_user_id")
     ).filter(F.col("_em").isNotNull())
     services = stage_service_rows(spark, root).dropDuplicates(["service_key"])

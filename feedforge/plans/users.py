@@ -102,15 +102,19 @@ def priority_rank(source: Column, priorities: dict[str, int] = SOURCE_PRIORITY,
     return rank.cast("bigint")
 
 
-def combine(staged: DataFrame, priorities: dict[str, int] = SOURCE_PRIORITY) -> DataFrame:
-    """Distinct contactable records with source priority and per-pair freshness rank."""
-    contactable = staged.distinct().filter(F.col("email").isNotNull() | F.col("phone_number").isNotNull())
-    ranked = contactable.select(
+def contactable(staged: DataFrame, priorities: dict[str, int] = SOURCE_PRIORITY) -> DataFrame:
+    """Distinct staged records with an email or a phone, with their source priority."""
+    kept = staged.distinct().filter(F.col("email").isNotNull() | F.col("phone_number").isNotNull())
+    return kept.select(
         *STAGED_USER_COLUMNS,
         priority_rank(F.col("source_system"), priorities).alias("source_priority_rank"),
     )
+
+
+def combine(staged: DataFrame, priorities: dict[str, int] = SOURCE_PRIORITY) -> DataFrame:
+    """Contactable records plus their freshness rank within the same (email, phone) pair."""
     return running_rank(
-        ranked,
+        contactable(staged, priorities),
         ["email", "phone_number"],
         [F.col("last_updated").desc_nulls_last(), F.col("user_key").desc()],
         rank_col="freshness_rank",
@@ -118,9 +122,18 @@ def combine(staged: DataFrame, priorities: dict[str, int] = SOURCE_PRIORITY) ->
 
 
 def combined_users(spark: SparkSession, root: str) -> DataFrame:
+    """Contactable records with priority and freshness rank."""
     return combine(stage_user_rows(spark, root))
 
 
+def contact_records(spark: SparkSession, root: str) -> DataFrame:
+    """Contactable records with priority: the input of identity resolution and survivorship.
+
+    The freshness rank is left out because no later step reads it.
+    """
+    return contactable(stage_user_rows(spark, root))
+
+
 def resolved_members(combined: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Combined records with ``global_user_id`` and ``component_size``."""
     return resolve_records(combined, max_rounds=max_rounds).withColumnRenamed(
@@ -253,25 +266,25 @@ def combine_users(spark: SparkSession, root: str) -> DataFrame:
 def identity_pairs(spark: SparkSession, root: str) -> DataFrame:
     """One-hop membership: each record with every pair sharing its email or phone."""
     return one_hop_membership(
-        combined_users(spark, root), ["user_key", "source_system", "email", "phone_number"]
+        contact_records(spark, root), ["user_key", "source_system", "email", "phone_number"]
     )
 
 
 def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
     """Transitive identity resolution: one global id per connected component of pairs."""
-    return resolved_members(combined_users(spark, root)).select(
+    return resolved_members(contact_records(spark, root)).select(
         "user_key", "source_system", "global_user_id", "component_size"
     )
 
 
 def identity_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """Each source's raw user id mapped to its resolved global id."""
-    return crosswalk(resolved_members(combined_users(spark, root)))
+    return crosswalk(resolved_members(contact_records(spark, root)))
 
 
 def user_survivorship(spark: SparkSession, root: str) -> DataFrame:
     """Surviving contact, status and lifetime values per resolved person."""
-    return survivors(resolved_members(combined_users(spark, root)))
+    return survivors(resolved_members(contact_records(spark, root)))
 
 
 def members_of(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +293,7 @@ def members_of(spark: SparkSession, root: str) -> DataFrame:
     Identity resolution runs (and checkpoints) when this is called; pass the result to
     the functions below that accept ``members`` so one job resolves identities once.
     """
-    return resolved_members(combined_users(spark, root))
+    return resolved_members(contact_records(spark, root))
 
 
 def unified_users(
@@ -316,12 +329,12 @@ def dim_unified_users(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
 
 def dim_unified_users_as_written(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One user per distinct contact pair from one-hop membership."""
-    return as_written_dimension(combined_users(spark, root), as_of)
+    return as_written_dimension(contact_records(spark, root), as_of)
 
 
 def contact_key_frequency(spark: SparkSession, root: str, min_pairs: int = 3) -> DataFrame:
     """Emails and phones held by at least ``min_pairs`` distinct contact pairs."""
-    combined = combined_users(spark, root)
+    combined = contact_records(spark, root)
     pairs = contact_pairs(combined)
     parts = []
     for key_type, key in (("email", "email"), ("phone", "phone_number")):
@@ -375,7 +388,7 @@ def users_by_record_count(spark: SparkSession, root: str) -> DataFrame:
 
 def survivorship_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Identities whose members disagree on email, phone or status."""
-    members = resolved_members(combined_users(spark, root))
+    members = resolved_members(contact_records(spark, root))
     out = members.groupBy("global_user_id").agg(
         F.count_distinct("email").alias("distinct_emails"),
         F.count_distinct("phone_number").alias("distinct_phones"),
@@ -447,7 +460,7 @@ def provider_scoped_identities(spark: SparkSession, root: str) -> DataFrame:
     """
     from feedforge.plans.services import user_id_system
 
-    combined = combined_users(spark, root)
+    combined = contact_records(spark, root)
     refs = (
         read_feed(spark, root, "services_d")
         .filter(F.col("provider").isNotNull() & F.col("user_id").isNotNull())
@@ -505,7 +518,7 @@ def fuzzy_identity_matching(spark: SparkSession, root: str) -> DataFrame:
     """
     from feedforge.operators.graph import connected_components
 
-    members = resolved_members(combined_users(spark, root))
+    members = resolved_members(contact_records(spark, root))
     blocked = members.select(
         "global_user_id",
         email_name_key(F.col("email")).alias("_name"),

@@ -55,7 +55,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint computed once: persisted first so writing it does not recompute."""
+    """Reliable checkpoint computed once.
+
+    Writing a reliable checkpoint re-runs the plan's last stage; the frame is persisted
+    first so that stage (JSON parsing, NFKC, contract casts) is not evaluated twice.
+    """
     from pyspark import StorageLevel
 
     ensure_checkpoint_dir(df.sparkSession)

@@ -91,7 +91,7 @@ def test_round_limit_raises(spark):
 
 def test_resolution_matches_reference_on_feeds(spark, sf0001, odd):
     for root in (sf0001, odd):
-        combined = users.combined_users(spark, root)
+        combined = users.contact_records(spark, root)
         pairs = [(r.email, r.phone_number) for r in combined.select("email", "phone_number").distinct().collect()]
         ref = union_find_components(pairs)
         got = users.resolved_members(combined).select("email", "phone_number", "global_user_id", "component_size").distinct()
@@ -100,14 +100,14 @@ def test_resolution_matches_reference_on_feeds(spark, sf0001, odd):
 
 
 def test_resolution_independent_of_partitioning(spark, sf0001):
-    combined = users.combined_users(spark, sf0001)
+    combined = users.contact_records(spark, sf0001)
     a = {tuple(r) for r in users.resolved_members(combined).select("user_key", "global_user_id").collect()}
     b = {tuple(r) for r in users.resolved_members(combined.repartition(13)).select("user_key", "global_user_id").collect()}
     assert a == b
 
 
 def test_one_hop_membership_equals_or_join(spark, sf0001):
-    combined = users.combined_users(spark, sf0001)
+    combined = users.contact_records(spark, sf0001)
     recs = [(r.user_key, r.email, r.phone_number) for r in combined.collect()]
     pairs = {(e, p) for _, e, p in recs}
     expected = {
@@ -122,7 +122,7 @@ def test_one_hop_membership_equals_or_join(spark, sf0001):
 
 
 def test_as_written_dimension_equals_survivorship_over_membership(spark, odd):
-    combined = users.combined_users(spark, odd)
+    combined = users.contact_records(spark, odd)
     membership = one_hop_membership(combined, ["user_key"])
     members = membership.join(combined, "user_key").withColumnRenamed("pair_id", "global_user_id")
     brute = users.dimension(users.survivors(members))
