@@ -27,10 +27,29 @@ def instant_to_local(ts: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
+def wall_clock_micros(wall: Column) -> Column:
+    """Microseconds since the epoch of a ``timestamp_ntz`` read as UTC, as a long.
+
+    Spark's difference functions pass ``timestamp_ntz`` through the session zone, which
+    moves wall-clock times inside a daylight-saving gap; reading the text with an
+    explicit ``Z`` does not.
+    """
+    return F.unix_micros(F.concat(wall.cast("string"), F.lit("Z")).cast("timestamp"))
+
+
+def wall_clock_as_instant(wall: Column) -> Column:
+    """A ``timestamp_ntz`` as the ``timestamp`` with the same digits in UTC."""
+    return F.timestamp_micros(wall_clock_micros(wall))
+
+
 def local_to_instant(wall: Column, zone: str = LOCAL_ZONE) -> Column:
     """The instant (``timestamp``) of a wall clock (``timestamp_ntz``) in ``zone``."""
-    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc_wall))
+    return wall_clock_as_instant(F.convert_timezone(F.lit(zone), F.lit("UTC"), wall))
+
+
+def whole_units_between(earlier: Column, later: Column, unit_micros: int) -> Column:
+    """Whole units (truncated toward zero) from one wall clock to another, as a long."""
+    return ((wall_clock_micros(later) - wall_clock_micros(earlier)) / F.lit(unit_micros)).cast("bigint")
 
 
 def to_local_time(c: Column, zone: str = LOCAL_ZONE, source_zone: str = "UTC") -> Column:

@@ -36,7 +36,7 @@ def build_marts(
     table. Failing rows of every rule are stored before the run fails on an
     error-severity rule.
     """
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     members = users.members_of(spark, root)
     dim = users.build_unified_users(spark, root, f"{out_dir}/dim_unified_users", as_of, loaded_at, members)
     svc = services.build_user_services(spark, root, f"{out_dir}/fct_user_services", dim, as_of, loaded_at, members)

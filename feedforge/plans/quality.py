@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions.times import LOCAL_ZONE, instant_to_local
+from feedforge.functions.times import LOCAL_ZONE, instant_to_local, whole_units_between
 from feedforge.operators.quality import (
     ACCEPTED_VALUES,
     ERROR,
@@ -162,8 +162,8 @@ def check_freshness(
     for name, df in (("bill_feed", bill_times), ("txn_feed", txn_times), ("users_a", user_times)):
         parts.append(df.agg(F.max("t").alias("newest")).select(F.lit(name).alias("feed_name"), "newest"))
     newest = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    age = F.timestamp_diff("HOUR", F.col("newest"), as_of_col)
+    as_of_col = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    age = whole_units_between(F.col("newest"), as_of_col, 3_600_000_000)
     return newest.select(
         "feed_name",
         "newest",

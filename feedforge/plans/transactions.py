@@ -23,7 +23,7 @@ from feedforge.functions.json import (
     json_true,
 )
 from feedforge.functions.text import nfkc, strip_ws
-from feedforge.functions.times import LOCAL_ZONE
+from feedforge.functions.times import LOCAL_ZONE, whole_units_between
 from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule
 from feedforge.operators.semistructured import JsonField, dead_letters, flatten, key_registry, parse_column
 from feedforge.session import cut_lineage, new_run_dir
@@ -353,7 +353,7 @@ def late_transactions(spark: SparkSession, root: str, threshold_seconds: int = 3
     """Per merchant: transactions ingested more than ``threshold_seconds`` after the event."""
     fact = fact_transactions(spark, root)
     event_utc = F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), F.col("transaction_timestamp"))
-    lag = F.timestamp_diff("SECOND", event_utc, F.col("created_at"))
+    lag = whole_units_between(event_utc, F.col("created_at"), 1_000_000)
     return fact.withColumn("_lag", lag).groupBy("merchant_id").agg(
         F.count_if(F.col("_lag") > threshold_seconds).alias("late_count"),
         F.count("_lag").alias("total_count"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedforge.functions.json import DEAD_LETTER_MESSAGE, dead_letter_type
+from feedforge.functions.times import wall_clock_as_instant
 from feedforge.plans.transactions import (
     DEAD_LETTER_COLUMNS,
     DEFAULT_AS_OF,
@@ -37,16 +38,8 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def wall_clock_as_instant(ts: Column) -> Column:
-    """A wall-clock ``timestamp_ntz`` as a ``timestamp`` with the same digits in UTC.
-
-    Watermarks need ``timestamp``; this keeps window boundaries on the wall clock and
-    independent of the session time zone.
-    """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
-
-
 def instant_as_wall_clock(ts: Column) -> Column:
+    """Inverse of ``wall_clock_as_instant``: the UTC digits of an instant as ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
@@ -143,7 +136,11 @@ def stream_hourly_transaction_counts(spark: SparkSession, root: str, out_dir: st
 def dead_letter_counts(stream: DataFrame) -> DataFrame:
     """Distinct dead-lettered rows per ingestion hour and error type."""
     parsed = parsed_rows(stream.dropDuplicates(stream.columns)).filter(~F.col("is_valid_json"))
-    hour = F.date_trunc("hour", F.col("created_at").try_cast("timestamp_ntz")).cast("timestamp_ntz")
+    created = F.col("created_at").try_cast("timestamp_ntz")
+    # Truncated field by field: date_trunc would pass through the session time zone.
+    hour = F.make_timestamp_ntz(
+        F.year(created), F.month(created), F.dayofmonth(created), F.hour(created), F.lit(0), F.lit(0)
+    )
     return parsed.select(
         hour.alias("hour_start"), dead_letter_type(F.col("transaction_data"), F.col("is_valid_json")).alias("error_type")
     ).groupBy("hour_start", "error_type").agg(F.count("*").alias("dead_letters"))

@@ -161,3 +161,17 @@ def test_safe_json_extract_kinds(spark):
     ).collect()
     assert list(rows[0]) == [12, 2.5, True, dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 4, 5), None]
     assert list(rows[1]) == [None] * 6
+
+
+def test_wall_clock_arithmetic_ignores_daylight_saving_gaps(spark):
+    from feedforge.functions.times import wall_clock_as_instant, whole_units_between
+
+    # 02:30 does not exist in New York on 2023-03-12 (the session zone of these tests)
+    df = spark.createDataFrame([("2023-03-12 02:30:00", "2023-03-12 01:00:00")], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+    )
+    row = df.select(
+        whole_units_between(F.col("b"), F.col("a"), 1_000_000).alias("secs"),
+        F.unix_micros(wall_clock_as_instant(F.col("a"))).alias("micros"),
+    ).first()
+    assert row.secs == 5400 and row.micros == 1678588200000000

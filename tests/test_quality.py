@@ -79,3 +79,14 @@ def test_mart_quality_report_passes_error_rules(spark, sf0001):
     report = quality_report_job(spark, sf0001).collect()
     assert {r.status for r in report if r.severity == "error"} == {"pass"}
     assert len({(r.table_name, r.column_name, r.test) for r in report}) == len(report)
+
+
+def test_freshness_ignores_session_zone(spark, sf0001):
+    import datetime as dt
+
+    from feedforge.plans.quality import check_freshness
+
+    rows = {r.feed_name: r for r in check_freshness(spark, sf0001, as_of=dt.datetime(2025, 1, 1)).collect()}
+    users_newest = rows["users_a"].newest
+    hours = int((dt.datetime(2025, 1, 1) - users_newest).total_seconds() // 3600)
+    assert abs(rows["users_a"].age_hours - hours) <= 1 and rows["users_a"].fresh == (rows["users_a"].age_hours <= 48)

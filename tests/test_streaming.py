@@ -67,7 +67,13 @@ def test_stream_aggregates_equal_batch(spark, odd, scratch_dir):
     hourly = txn_streams.stream_hourly_transaction_counts(spark, odd, out_dir=f"{scratch_dir}/h")
     expected = (
         fact.filter(F.col("transaction_timestamp").isNotNull())
-        .groupBy(F.date_trunc("hour", "transaction_timestamp").cast("timestamp_ntz").alias("window_start"), "merchant_category")
+        .groupBy(
+            F.make_timestamp_ntz(
+                F.year("transaction_timestamp"), F.month("transaction_timestamp"), F.dayofmonth("transaction_timestamp"),
+                F.hour("transaction_timestamp"), F.lit(0), F.lit(0),
+            ).alias("window_start"),
+            "merchant_category",
+        )
         .agg(F.count("*").alias("transaction_count"), F.sum("transaction_amount").alias("total_amount"))
     )
     def rounded(df):
