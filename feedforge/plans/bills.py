@@ -425,8 +425,8 @@ def reconcile_bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, the raw tables registered as views under their names) stating
-# what the billing queries return; the tests compare the Spark jobs with it.
+# Expected results in SQL (DuckDB, the raw tables registered as views under their names)
+# stating what the billing queries return; the tests compare the Spark jobs with it.
 # ---------------------------------------------------------------------------------------
 
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"

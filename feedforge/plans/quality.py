@@ -196,7 +196,7 @@ def stored_test_failures(spark: SparkSession, root: str, out_dir: str | None = N
     return stored.select("rule_id", "failing_key", "n")
 
 
-# Reference SQL (DuckDB, raw tables as views): repeated key values as stored.
+# Expected results in SQL (DuckDB, raw tables as views): repeated key values as stored.
 REPEATED_KEY_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
     f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) >= 2"

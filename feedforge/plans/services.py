@@ -358,7 +358,7 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables as views) for the catalog queries; tests compare.
+# Expected results in SQL (DuckDB, raw tables as views) for the catalog queries; tests compare.
 # ---------------------------------------------------------------------------------------
 
 STAGED_CATALOG_SQL = (

@@ -1,4 +1,4 @@
-"""The Spark jobs against reference SQL run by DuckDB over the same Parquet tables."""
+"""The Spark jobs against expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def same(a, b):
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_dir, name, job, sql, scale):
+def test_job_equals_expected_sql(spark, data_dir, name, job, sql, scale):
     root = os.path.join(data_dir, scale)
     spark_df = job(spark, root)
     got = [tuple(norm(v) for v in r) for r in spark_df.collect()]
