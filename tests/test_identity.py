@@ -162,3 +162,28 @@ def test_combine_drops_contactless_and_ranks_freshness(spark, sf0001):
     assert combined.groupBy("user_key").count().filter("count > 1").count() == 0
     top = combined.filter("freshness_rank = 1").groupBy("email", "phone_number").count()
     assert top.filter("count != 1").count() == 0
+
+
+def test_transitive_versus_one_hop_on_a_chain(spark):
+    # made-up records: (e1, p1), (e1, p2), (e2, p2) are one person transitively,
+    # but three pair-level users of 2, 3 and 2 records one hop away
+    rows = [
+        ("system_a", "1", "k1", "e1", "p1", True, None, None, 10),
+        ("system_b", "U2", "k2", "e1", "p2", True, None, None, 9),
+        ("system_c", "g3", "k3", "e2", "p2", False, None, None, 8),
+    ]
+    recs = spark.createDataFrame(
+        rows,
+        "source_system string, user_id_raw string, user_key string, email string, phone_number string,"
+        " is_active boolean, created_at timestamp_ntz, last_updated timestamp_ntz, source_priority_rank bigint",
+    )
+    transitive = users.dimension(users.survivors(users.resolved_members(recs))).collect()
+    assert len(transitive) == 1 and transitive[0].source_record_count == 3
+    one_hop = sorted(r.source_record_count for r in users.as_written_dimension(recs).collect())
+    assert one_hop == [2, 2, 3]
+
+
+def test_stage_users_keeps_every_row(spark, odd):
+    staged = users.stage_user_rows(spark, odd)
+    raw = sum(spark.read.parquet(f"{odd}/{t}.parquet").count() for t in ("users_a", "users_b", "users_c"))
+    assert staged.count() == raw
