@@ -169,3 +169,23 @@ def require_unique_not_null(df: DataFrame, column: str, table: str) -> None:
     """Raise unless ``column`` is never NULL and never repeated."""
     rules = [Rule(table, column, NOT_NULL), Rule(table, column, UNIQUE)]
     raise_on_errors(quality_report({table: df}, rules))
+
+
+def checks_table(values: dict[str, DataFrame], rules: dict[str, Column]) -> DataFrame:
+    """(check, value, ok) rows from one-row count frames and the equalities they must meet.
+
+    The counts are stacked as rows and folded into one row by a global aggregate, so the
+    equalities can compare them without joining frames to each other.
+    """
+    stacked = None
+    for name, part in values.items():
+        part = part.select(F.lit(name).alias("check"), F.col("v").cast("bigint").alias("v"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    wide = stacked.agg(*[F.max(F.when(F.col("check") == n, F.col("v"))).alias(n) for n in values])
+    rows = F.array(
+        *[
+            F.struct(F.lit(n).alias("check"), F.col(n).alias("value"), rules.get(n, F.lit(True)).alias("ok"))
+            for n in values
+        ]
+    )
+    return wide.select(F.explode(rows).alias("c")).select("c.*")

@@ -60,9 +60,6 @@ FACT_COLUMNS = [
     "start_date", "end_date", "is_currently_active", "service_duration_days",
 ]
 
-# How a raw user id in a service feed names the user source system that issued it.
-USER_ID_SYSTEMS = ((r"^[0-9]+$", "system_a"), (r"^U", "system_b"))
-
 
 def stage_service_feed(raw: DataFrame, feed: ServiceFeed, zone: str = LOCAL_ZONE) -> DataFrame:
     service_id = F.col(feed.service_id).cast("string")
@@ -101,14 +98,6 @@ def lookup_code(c: Column) -> Column:
     return F.upper(strip_ws(c))
 
 
-def user_id_system(raw_id: Column) -> Column:
-    trimmed = strip_ws(raw_id)
-    out = F.lit(None).cast("string")
-    for pattern, system in reversed(USER_ID_SYSTEMS):
-        out = F.when(trimmed.rlike(pattern), F.lit(system)).otherwise(out)
-    return out
-
-
 def link_services(services: DataFrame, xwalk: DataFrame, emails: DataFrame) -> DataFrame:
     """Attach ``unified_user_id`` and ``_claims`` (identities claiming the reference).
 
@@ -126,7 +115,7 @@ def link_services(services: DataFrame, xwalk: DataFrame, emails: DataFrame) -> D
         F.col("global_user_id").alias("_egid"),
         F.col("claim_count").alias("_eclaims"),
     )
-    keyed = services.withColumn("_sys", user_id_system(F.col("user_id_raw"))).withColumn(
+    keyed = services.withColumn("_sys", users.user_id_system(F.col("user_id_raw"))).withColumn(
         "_rid", strip_ws(F.col("user_id_raw"))
     )
     joined = keyed.join(

@@ -24,7 +24,7 @@ from feedforge.functions.json import (
 )
 from feedforge.functions.text import nfkc, strip_ws
 from feedforge.functions.times import LOCAL_ZONE, whole_units_between
-from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule
+from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule, checks_table
 from feedforge.operators.semistructured import JsonField, dead_letters, flatten, key_registry, parse_column
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
@@ -414,8 +414,6 @@ def json_decimal_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Input transactions equal facts plus dead letters, with no orphans either way."""
-    from feedforge.plans.bills import checks_table
-
     raw = raw_transactions(spark, root)
     distinct_raw = raw.distinct()
     parsed = parsed_rows(distinct_raw)

@@ -18,9 +18,10 @@ from feedforge.functions.contacts import normalize_email, normalize_phone, norma
 from feedforge.functions.keys import surrogate_key
 from feedforge.functions.text import strip_ws
 from feedforge.functions.times import LOCAL_ZONE, to_local_time
+from feedforge.operators.graph import connected_components
 from feedforge.operators.identity import contact_pairs, one_hop_membership, resolve_records
 from feedforge.operators.quality import require_unique_not_null
-from feedforge.operators.survivorship import SurvivorshipRules, sorted_distinct_list, survive
+from feedforge.operators.survivorship import SurvivorshipRules, survive
 from feedforge.operators.windows import running_rank
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
@@ -52,6 +53,9 @@ DEFAULT_PRIORITY = 5
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
+# How a raw user id in another feed names the user source system that issued it.
+USER_ID_SYSTEMS = ((r"^[0-9]+$", "system_a"), (r"^U", "system_b"))
+
 STAGED_USER_COLUMNS = [
     "source_system", "user_id_raw", "user_key", "email", "phone_number", "is_active",
     "status_raw", "created_at", "last_updated",
@@ -95,6 +99,15 @@ def stage_user_rows(spark: SparkSession, root: str, zone: str = LOCAL_ZONE, keep
     return out
 
 
+def user_id_system(raw_id: Column) -> Column:
+    """The user source system whose id format a raw user id has (NULL if none)."""
+    trimmed = strip_ws(raw_id)
+    out = F.lit(None).cast("string")
+    for pattern, system in reversed(USER_ID_SYSTEMS):
+        out = F.when(trimmed.rlike(pattern), F.lit(system)).otherwise(out)
+    return out
+
+
 def priority_rank(source: Column, priorities: dict[str, int] = SOURCE_PRIORITY, default: int = DEFAULT_PRIORITY) -> Column:
     rank = F.lit(default)
     for system, p in sorted(priorities.items(), key=lambda kv: kv[1]):
@@ -427,18 +440,6 @@ def contact_normalization_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "USER_FEEDS",
-    "UserFeed",
-    "as_written_dimension",
-    "combine",
-    "crosswalk",
-    "dimension",
-    "email_claims",
-    "sorted_distinct_list",
-]
-
-
 # ---------------------------------------------------------------------------------------
 # Scoped and fuzzy identity resolution.
 # ---------------------------------------------------------------------------------------
@@ -458,8 +459,6 @@ def provider_scoped_identities(spark: SparkSession, root: str) -> DataFrame:
     One row per (provider, record): provider, user_key, source_system,
     scoped_user_id (smallest scoped pair id of the component), component_size.
     """
-    from feedforge.plans.services import user_id_system
-
     combined = contact_records(spark, root)
     refs = (
         read_feed(spark, root, "services_d")
@@ -516,8 +515,6 @@ def fuzzy_identity_matching(spark: SparkSession, root: str) -> DataFrame:
     identities plus these links give the extended identity. One row per record:
     user_key, source_system, global_user_id, extended_user_id, fuzzy_linked.
     """
-    from feedforge.operators.graph import connected_components
-
     members = resolved_members(contact_records(spark, root))
     blocked = members.select(
         "global_user_id",

@@ -21,7 +21,8 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _version_name() -> str:
-    return f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000:06d}-{uuid.uuid4().hex[:8]}"
+    """``v=<nanoseconds since the epoch, fixed width>-<random>``: names sort by write time."""
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(
