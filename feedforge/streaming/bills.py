@@ -90,20 +90,26 @@ def incremental_bill_load(spark: SparkSession, root: str, out_dir: str | None =
     return current_bill_table(spark, base)
 
 
-def dedup_bill_rows(stream: DataFrame) -> DataFrame:
+def dedup_bill_rows(stream: DataFrame, allowance: str | None = None) -> DataFrame:
     """Drops redelivered rows (all columns equal, NULLs equal); versions stay.
 
-    The de-duplication state is checkpointed and is not bounded by a watermark, so a
-    copy arriving in any later batch is still recognised.
+    Without ``allowance`` the checkpointed de-duplication state is kept for good, so a
+    copy arriving in any later batch is still recognised. With an allowance (for example
+    ``"30 days"``) the state is bounded by an ``extracted_at`` watermark; it must cover
+    the longest gap between a row and its redelivery, or late copies pass through.
     """
-    return stream.dropDuplicates(stream.columns)
+    if allowance is None:
+        return stream.dropDuplicates(stream.columns)
+    return stream.withWatermark("extracted_at", allowance).dropDuplicatesWithinWatermark(stream.columns)
 
 
-def stream_dedup_bills(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedup_bills(
+    spark: SparkSession, root: str, out_dir: str | None = None, allowance: str | None = None
+) -> DataFrame:
     """Streaming removal of redelivered bill rows into an exactly-once file sink."""
     base = out_dir or new_run_dir(spark, "stream_dedup_bills")
     stream = feed_stream(spark, table_stream_path(root, "bill_feed"), "bill_feed")
-    writer = dedup_bill_rows(stream).writeStream.format("parquet").option("path", f"{base}/rows").outputMode("append")
+    writer = dedup_bill_rows(stream, allowance).writeStream.format("parquet").option("path", f"{base}/rows").outputMode("append")
     run_until_caught_up(writer, f"{base}/_checkpoint")
     return spark.read.schema(FEED_SCHEMAS["bill_feed"]).parquet(f"{base}/rows")
 

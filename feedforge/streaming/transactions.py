@@ -71,13 +71,27 @@ def load_transactions(
     out_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
+    dedup_allowance: str | None = None,
 ) -> None:
     """Validate, flatten and split arriving transaction files into fact and dead letters.
 
     Redelivered transaction ids are dropped by checkpointed de-duplication state, so an
-    id already loaded in an earlier batch is not added again; nothing is dropped for lateness.
+    id already loaded in an earlier batch is not added again; nothing is dropped for
+    lateness. ``dedup_allowance`` bounds that state by a watermark on the ingestion time
+    (``created_at``), which redelivered copies share; it must cover the longest
+    redelivery delay.
     """
-    stream = feed_stream(spark, source, "txn_feed", max_files_per_trigger).dropDuplicates(["transaction_id"])
+    stream = feed_stream(spark, source, "txn_feed", max_files_per_trigger)
+    if dedup_allowance is None:
+        stream = stream.dropDuplicates(["transaction_id"])
+    else:
+        ingested = F.col("created_at").try_cast("timestamp_ntz")
+        stream = (
+            stream.withColumn("_ingested", wall_clock_as_instant(ingested))
+            .withWatermark("_ingested", dedup_allowance)
+            .dropDuplicatesWithinWatermark(["transaction_id"])
+            .drop("_ingested")
+        )
     writer = stream.writeStream.foreachBatch(TransactionLoader(out_dir, as_of))
     run_until_caught_up(writer, f"{out_dir}/_checkpoint")
 

@@ -98,3 +98,14 @@ def test_stream_dedup_and_dead_letter_counts(spark, odd, scratch_dir):
     counts = txn_streams.stream_dead_letter_counts(spark, odd, out_dir=f"{scratch_dir}/c")
     dlq = transactions.dead_letter_rows(transactions.raw_transactions(spark, odd))
     assert counts.agg(F.sum("dead_letters")).first()[0] == dlq.count()
+
+
+def test_bounded_dedup_state_gives_the_same_rows(spark, sf0001, scratch_dir):
+    raw = read_feed(spark, sf0001, "bill_feed")
+    bounded = bill_streams.stream_dedup_bills(spark, sf0001, out_dir=f"{scratch_dir}/b", allowance="3650 days")
+    assert bag(bounded) == bag(raw.distinct())
+    out = f"{scratch_dir}/t"
+    from feedforge.streaming.common import table_stream_path
+
+    txn_streams.load_transactions(spark, table_stream_path(sf0001, "txn_feed"), out, dedup_allowance="3650 days")
+    assert bag(txn_streams.loaded_fact(spark, out)) == bag(transactions.fact_transactions(spark, sf0001))
