@@ -261,6 +261,10 @@ def build_bills(
     fact = cut_lineage(bills_fact(current_bills(accepted_rows(raw))))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     stored = fact.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of).cast("date"))
+    # Range-partitioned on the partition columns and the key, so each task writes one or
+    # two month folders and every month is spread over as many tasks as its size needs.
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = stored.repartitionByRange(slices, "payment_year", "payment_month", "bill_id")
     publish(stored, f"{out_dir}/fct_bills", partition_by=("payment_year", "payment_month"))
     report = quality_report({"fct_bills": fact}, bill_rules())
     return fact, report
