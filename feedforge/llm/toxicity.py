@@ -31,7 +31,7 @@ from feedforge.llm.common import balanced_sample, hashed_share, read_documents,
 ship_by_value(__name__)
 
 PREFIX_BYTES = (4, 6, 8, 64)
-BUCKET_BITS = 16
+BUCKET_BITS = 17
 
 
 @dataclass
@@ -65,12 +65,12 @@ def word_buckets(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def count_documents(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(toxic, all) documents by prefix length and bucket, over every row of (text, toxic)."""
-    size = len(PREFIX_BYTES) << BUCKET_BITS
+    size = 1 << BUCKET_BITS
 
     def run(batches):
         import pyarrow as pa
 
-        counts = np.zeros((2, size), np.int64)
+        counts = np.zeros((2, len(PREFIX_BYTES), size), np.int64)
         for batch in batches:
             label = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64)
             for block in blocks(batch.column(0)):
@@ -79,16 +79,17 @@ def count_documents(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 for level, own in enumerate(buckets):
                     held = own >= 0
                     pairs = np.unique(text[held] << BUCKET_BITS | own[held])
-                    at = (pairs & ((1 << BUCKET_BITS) - 1)) + (level << BUCKET_BITS)
+                    at = pairs & (size - 1)
                     toxic = label[block.first + (pairs >> BUCKET_BITS)]
-                    counts[0] += np.bincount(at, toxic, size).astype(np.int64)
-                    counts[1] += np.bincount(at, minlength=size)
+                    counts[0, level] += np.bincount(at[toxic > 0], minlength=size)
+                    counts[1, level] += np.bincount(at, minlength=size)
+        counts = counts.reshape(2, -1)
         at = np.flatnonzero(counts[1])
         yield pa.record_batch([pa.array(at), pa.array(counts[0][at]), pa.array(counts[1][at])], ["at", "toxic", "seen"])
 
     rows = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "at long, toxic long, seen long")
     table = rows.groupBy("at").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")).toArrow()
-    out = np.zeros((2, size), np.float32)
+    out = np.zeros((2, len(PREFIX_BYTES) * size), np.float32)
     for k, name in enumerate(("toxic", "seen")):
         out[k, table["at"].to_numpy()] = table[name].to_numpy()
     return out[0].reshape(len(PREFIX_BYTES), -1), out[1].reshape(len(PREFIX_BYTES), -1)
@@ -182,7 +183,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return F.arrow_udf(run, kind).asNondeterministic()(text)
 
 
-def fit_toxicity(labelled: DataFrame, calibration_rows: int = 4000, prior: float = 6.0, drift: float = 0.7) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, calibration_rows: int = 4000, prior: float = 10.0, drift: float = 1.5) -> ToxicityModel:
     """Learn from all rows of (doc_id, text, toxic) whose label is not null.
 
     Words are counted over four fifths of the documents. The other fifth, of which at most about
