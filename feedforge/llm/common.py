@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ def with_struct(df: DataFrame, value: Column, names: dict[str, str]) -> DataFram
     return held.select(*rows, *[F.col("made")[field].alias(c) for field, c in names.items()])
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it.
+
+    Spark evaluates what a lambda function closes over again for each element.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def hashed_share(key: Column, seed: int = 0) -> Column:
     """A number from 0 to 1 that depends only on the key: a repeatable coin for sampling."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
