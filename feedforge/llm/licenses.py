@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedforge.llm.common import let, read_documents, with_struct
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]++"
 
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -82,7 +82,9 @@ SIGNATURES = [
     (r"\bNAME\b", 4, 0.6),
 ]
 
-ANY_KEYWORD = r"(?i)licen[sc]e|spdx|cc[^a-z0-9]+by|cc0|creativecommons\.org|\.org/|wtfpl\.net"
+# Lower-case signs of which every text that some rule matches has at least one.
+ANY_SIGN = ("licen", "spdx", ".org/", "wtfpl")
+ANY_SHORT_FORM = "cc(?:0|[^a-z0-9]++by)"
 
 
 def rules() -> list[tuple[str, str, str, int, float]]:
@@ -148,32 +150,32 @@ def phrase_starts(words: Column, phrase: str) -> Column:
 def license_scan(text: Column) -> Column:
     """Struct of a text's word count, base phrase places and labels, all labels, score and detections."""
     text = F.coalesce(text, F.lit(""))
-    near = F.rlike(text, F.lit(ANY_KEYWORD))
+    signs = lambda low: reduce(lambda a, b: a | b, [F.contains(low, F.lit(s)) for s in ANY_SIGN])
+    near = let(F.lower(text), lambda low: signs(low) | F.rlike(low, F.lit(ANY_SHORT_FORM)))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.regexp_extract_all(F.translate(text, upper, upper.lower()), F.lit(WORD), F.lit(0))
     starts = let(words, lambda w: F.array(*[phrase_starts(w, phrase) for phrase in BASE_PHRASES]))
     kind = "array<struct<label: string, start: int, end: int, priority: int, confidence: double>>"
-    found = F.struct(
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(near, starts).otherwise(F.array()).cast("array<array<int>>").alias("starts"),
-        F.when(near, detections(text)).otherwise(F.array()).cast(kind).alias("detections"),
-    )
+    closer = F.struct(starts.cast("array<array<int>>").alias("starts"), detections(text).cast(kind).alias("detections"))
+    nothing = F.struct(F.array().cast("array<array<int>>").alias("starts"), F.array().cast(kind).alias("detections"))
+    found = F.struct(F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(near, closer).otherwise(nothing).alias("held"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
     def summary(f: Column) -> Column:
-        all_places = F.flatten(f["starts"])
-        held = [F.when(F.size(F.get(f["starts"], F.lit(i))) > 0, F.lit(v)) for i, v in enumerate(BASE_PHRASES.values())]
+        starts, rules_found = f["held"]["starts"], f["held"]["detections"]
+        all_places = F.flatten(starts)
+        held = [F.when(F.size(F.get(starts, F.lit(i))) > 0, F.lit(v)) for i, v in enumerate(BASE_PHRASES.values())]
         base = F.array_compact(F.array(*held))
-        sure = F.coalesce(F.array_max(F.transform(f["detections"], lambda d: d["confidence"])), F.lit(0.0))
+        sure = F.coalesce(F.array_max(F.transform(rules_found, lambda d: d["confidence"])), F.lit(0.0))
         return F.struct(
             f["n_words"].alias("n_words"),
             F.size(all_places).cast("long").alias("n_base"),
             F.array_min(all_places).cast("long").alias("first_word"),
             F.array_max(all_places).cast("long").alias("last_word"),
             joined(base).alias("base_labels"),
-            joined(F.concat(base, F.transform(f["detections"], lambda d: d["label"]))).alias("labels"),
+            joined(F.concat(base, F.transform(rules_found, lambda d: d["label"]))).alias("labels"),
             F.when(F.size(base) > 0, F.lit(1.0)).otherwise(sure).alias("score"),
-            f["detections"].alias("detections"),
+            rules_found.alias("detections"),
         )
 
     return let(found, summary)
