@@ -71,7 +71,7 @@ def in_slices(docs: DataFrame, slices: int) -> DataFrame:
     The last range's guest is the first row of all. At most ``slices`` row keys pass through the driver.
     """
     inner = docs.approxQuantile("doc_id", [i / slices for i in range(1, slices)], 0.25 / slices) if slices > 1 else []
-    bounds = [-float("inf"), *sorted(set(inner)), float("inf")]
+    bounds = [-float("inf"), *sorted({0.0, *inner}), float("inf")]
     cut = Bucketizer(splits=bounds, inputCol="doc_id", outputCol="slice", handleInvalid="keep")
     own = cut.transform(docs).withColumn("guest", F.lit(False))
     heads = sorted((r["slice"], r["head"]) for r in own.groupBy("slice").agg(F.min("doc_id").alias("head")).collect())

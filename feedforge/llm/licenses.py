@@ -27,7 +27,7 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# label: (keyword, SPDX identifier, name, address); '~' stands for any run of spaces and signs.
+# label: (keyword, SPDX identifier, name, address); '~' stands for a run of spaces and signs, '~?' for one that may be empty.
 LICENSES = {
     "afl-3": ("academic", r"AFL-3\.0", "academic~free~license", r"opensource\.org/licenses/afl-3"),
     "agpl-3": ("affero", r"AGPL-3\.0", "(?:gnu~)?affero~general~public~license", r"gnu\.org/licenses/agpl"),
@@ -94,7 +94,8 @@ def rules() -> list[tuple[str, str, str, int, float]]:
         for pattern, priority, confidence in SIGNATURES:
             pattern = pattern.replace("NAME", f"(?:{name})").replace("SPDX", spdx).replace("URL", address)
             gate = {0: "spdx", 3: "/"}.get(priority, keyword)
-            out.append((gate, "(?i)" + pattern.replace("~", r"[\s\p{Punct}]+"), label, priority, confidence))
+            pattern = pattern.replace("~?", r"[\s\p{Punct}]*").replace("~", r"[\s\p{Punct}]+")
+            out.append((gate, "(?i)" + pattern, label, priority, confidence))
     return out
 
 
