@@ -104,7 +104,8 @@ def recurring_lines(
     # Leaves that fewer lines reach than a template needs are dropped before anything else is counted.
     busy = rows.groupBy("leaf").count().filter(F.col("count") >= min_texts).select("leaf").checkpoint()
     rows = rows.join(busy, "leaf").checkpoint()
-    variants = rows.groupBy("leaf", "codes").agg(F.count("*").alias("n"))
+    # Stored, so that a leaf with many variants is not tied to one task by the count's partitioning.
+    variants = rows.groupBy("leaf", "codes").agg(F.count("*").alias("n")).checkpoint()
     templates = leaf_templates(variants, min_texts, agreement).checkpoint()
     # A line follows its leaf's template if it agrees wherever the template is constant.
     digits = F.sequence(F.lit(0), (F.length("codes") / 2 - 1).cast("int"))

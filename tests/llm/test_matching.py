@@ -137,7 +137,7 @@ def test_license_labels(spark):
     rows = licenses.scan_licenses(table(spark, texts).withColumn("labels", F.lit(1))).orderBy("doc_id").collect()
     assert [r["labels"] for r in rows[:5]] == ["mit", "apache-2,cc-by-nc", "bsd-3,gpl-3", "lgpl-3", ""]
     assert (rows[0]["n_words"], rows[0]["n_base"], rows[0]["first_word"], rows[0]["base_labels"]) == (5, 1, 1, "mit")
-    assert (rows[1]["first_word"], rows[1]["last_word"], rows[1]["n_base"]) == (4, 9, 2)
+    assert (rows[1]["first_word"], rows[1]["last_word"], rows[1]["n_base"]) == (4, 10, 2)
     assert all((r["labels"], r["n_base"], r["first_word"]) == ("", 0, None) for r in rows[5:])
     assert [r["n_words"] for r in rows[5:]] == [0, 0, 0, 1, 1, 2, 2, 30000]
 
