@@ -11,7 +11,7 @@ from feedforge.functions.text import strip_ws
 DIGITS = r"^[0-9]+$"
 SIGNED_DIGITS = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def digits_to_long(c: Column) -> Column:

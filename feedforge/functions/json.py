@@ -115,7 +115,7 @@ def safe_json_extract(doc_text: Column, path: str, kind: str = "STRING") -> Colu
         return json_number(doc, path, "double")
     if kind == "INT64":
         s = json_text(doc, path)
-        return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("bigint"))
+        return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("bigint"))
     if kind == "BOOL":
         s = json_text(doc, path)
         return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
@@ -123,6 +123,6 @@ def safe_json_extract(doc_text: Column, path: str, kind: str = "STRING") -> Colu
         return json_date(doc, path)
     if kind == "DATETIME":
         s = json_text(doc, path)
-        shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+        shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
         return F.when(s.rlike(shape), s.try_cast("timestamp_ntz"))
     return json_text(doc, path)

@@ -32,7 +32,8 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
     best = both.groupBy("u").agg(F.min("v").alias("m"))
-    best = best.select("u", F.least("u", "m").alias("m"))
+    # Stored first: joined straight to its aggregate, a node with very many links would stay in one task.
+    best = best.select("u", F.least("u", "m").alias("m")).checkpoint(eager=True)
     out = both.filter(F.col("v") > F.col("u")).join(best, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
@@ -40,7 +41,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    best = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    best = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint(eager=True)
     spokes = e.join(best, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centre = best.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionAll(centre))

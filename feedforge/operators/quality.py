@@ -105,8 +105,8 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
         counts = tables[table].agg(
             *[F.count_if(_row_failure(r)).alias(f"r{i}") for i, r in enumerate(row_rules)]
         )
-        for i, r in enumerate(row_rules):
-            parts.append(counts.select(*_report_row(r, F.col(f"r{i}"))))
+        rows = F.array(*[F.struct(*_report_row(r, F.col(f"r{i}"))) for i, r in enumerate(row_rules)])
+        parts.append(counts.select(F.explode(rows).alias("r")).select("r.*"))
     for r in rules:
         if not _row_level(r):
             parts.append(_key_rule_failures(r, tables).select(*_report_row(r, F.col("n"))))

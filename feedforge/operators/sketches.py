@@ -11,32 +11,15 @@ from feedforge._shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def distinct_estimate(
-    df: DataFrame, keys: list[str], col: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """(keys..., rows, estimate) with a HyperLogLog++ estimate of distinct non-NULL ``col``.
-
-    Groups whose estimate is below ``exact_below`` are recounted exactly in a second,
-    narrow pass that only reads their rows (small groups are cheap to count exactly and
-    are where a relative error hurts most). NULL keys form groups.
+def distinct_estimate(df: DataFrame, keys: list[str], col: str, bits: int = 14) -> DataFrame:
+    """(keys..., rows, estimate) with the number of distinct non-NULL ``col`` from a theta sketch.
+
+    A sketch holds 2**``bits`` hashes: up to about half as many distinct values are counted
+    exactly, more with a relative error near 1 / sqrt(2**``bits``). NULL keys form groups.
     """
-    est = df.groupBy(*keys).agg(
-        F.count("*").alias("rows"), F.approx_count_distinct(col, rsd).alias("_hll")
-    )
-    small = est.filter(F.col("_hll") < exact_below).select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    on = [df[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    exact = (
-        df.join(small, on, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(col).alias("_exact"))
-        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
-    )
-    on2 = [est[k].eqNullSafe(exact[f"_e_{k}"]) for k in keys]
-    return est.join(exact, on2, "left").select(
-        *[est[k] for k in keys],
-        "rows",
-        F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("estimate"),
-    )
+    counted = df.groupBy(*keys).agg(F.count("*").alias("rows"), F.theta_sketch_agg(col, bits).alias("_sketch"))
+    estimate = F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast("double")
+    return counted.select(*keys, "rows", estimate.alias("estimate"))
 
 
 def group_quantiles(df: DataFrame, key: str, col: str, qs: list[float], accuracy: int = 10_000) -> DataFrame:

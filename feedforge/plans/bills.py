@@ -27,8 +27,10 @@ from feedforge.operators.quality import (
     Rule,
     checks_table,
     quality_report,
+    raise_on_errors,
 )
 from feedforge.operators.upsert import latest_per_key, upsert_latest
+from feedforge.operators.windows import running_rank
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.drifted import is_all_text, read_under_contract
 from feedforge.sources.feeds import feed_path, read_feed
@@ -254,19 +256,26 @@ def build_bills(
     out_dir: str,
     as_of: dt.date | None = None,
     loaded_at: dt.datetime | None = None,
+    enforce: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Whole billing job: quarantine, stored fact (by payment year and month), quality report."""
+    """Whole billing job: quarantine, stored fact (by payment year and month), quality report.
+
+    With ``enforce``, a broken error rule fails the job before the fact is published.
+    """
     raw = raw_bills(spark, root)
-    publish(reject_rows(raw), f"{out_dir}/bill_rejects")
-    fact = cut_lineage(bills_fact(current_bills(accepted_rows(raw))))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
+    rejects = reject_rows(raw).withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of).cast("date"))
+    publish(rejects, f"{out_dir}/bill_rejects")
+    fact = cut_lineage(bills_fact(current_bills(accepted_rows(raw))))
+    report = quality_report({"fct_bills": fact}, bill_rules())
+    if enforce:
+        raise_on_errors(report)
     stored = fact.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of).cast("date"))
     # Range-partitioned on the partition columns and the key, so each task writes one or
     # two month folders and every month is spread over as many tasks as its size needs.
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = stored.repartitionByRange(slices, "payment_year", "payment_month", "bill_id")
     publish(stored, f"{out_dir}/fct_bills", partition_by=("payment_year", "payment_month"))
-    report = quality_report({"fct_bills": fact}, bill_rules())
     return fact, report
 
 
@@ -561,3 +570,29 @@ def bill_version_history(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.transform(ordered, lambda v: F.coalesce(v["payment_status"], F.lit("null"))), ">").alias("statuses"),
         F.max_by("payment_status", F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("final_status"),
     )
+
+
+def settlement_delay_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from a bill's first pending version to its next paid one, per currency and settlement month."""
+    versions = accepted_rows(raw_bills(spark, root)).select("bill_id", "payment_status", "currency_code", "extracted_at")
+    start = versions.filter(F.col("payment_status") == "pending").groupBy("bill_id").agg(F.min("extracted_at").alias("start"))
+    paid = versions.filter(F.col("payment_status") == "paid").join(start, "bill_id").filter(F.col("extracted_at") >= F.col("start"))
+    first = F.min(F.struct("extracted_at", F.col("currency_code").isNull().alias("lacking"), "currency_code"))
+    settled = paid.groupBy("bill_id", "start").agg(first.alias("paid")).select(
+        "bill_id",
+        "paid.currency_code",
+        F.trunc(instant_to_local(F.col("paid.extracted_at"), LOCAL_ZONE).cast("date"), "month").alias("settlement_month"),
+        ((F.unix_micros("paid.extracted_at") - F.unix_micros("start")) / 3.6e9).alias("hours"),
+    )
+    keys = ["currency_code", "settlement_month"]
+    # Ranked by many tasks: one currency may hold nearly all bills.
+    ranked = cut_lineage(running_rank(settled, keys, [F.col("hours"), F.col("bill_id")]))
+    sizes = ranked.groupBy(*keys).agg(F.count("*").alias("n")).select(*[F.col(k).alias(f"_{k}") for k in keys], "n")
+    joined = ranked.join(sizes, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    middle = (F.col("rank") * 2 >= F.col("n")) & (F.col("rank") * 2 <= F.col("n") + 2)
+    return joined.groupBy(*keys).agg(
+        F.count("*").alias("settled_bills"),
+        F.avg("hours").alias("avg_hours"),
+        F.avg(F.when(middle, F.col("hours"))).alias("median_hours"),
+        F.max("hours").alias("max_hours"),
+    )

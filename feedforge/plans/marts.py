@@ -40,8 +40,8 @@ def build_marts(
     members = users.members_of(spark, root)
     dim = users.build_unified_users(spark, root, f"{out_dir}/dim_unified_users", as_of, loaded_at, members)
     svc = services.build_user_services(spark, root, f"{out_dir}/fct_user_services", dim, as_of, loaded_at, members)
-    fact_bills, _ = bills.build_bills(spark, root, out_dir, as_of, loaded_at)
-    fact_txns = transactions.build_transactions(spark, root, out_dir, as_of, loaded_at)
+    fact_bills, _ = bills.build_bills(spark, root, out_dir, as_of, loaded_at, enforce=False)
+    fact_txns = transactions.build_transactions(spark, root, out_dir, as_of, loaded_at, enforce=False)
     frames = {
         "dim_unified_users": dim,
         "fct_user_services": svc,

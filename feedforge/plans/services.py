@@ -18,7 +18,6 @@ from feedforge.functions.contacts import normalize_email, normalize_status
 from feedforge.functions.keys import surrogate_key
 from feedforge.functions.text import strip_ws
 from feedforge.functions.times import LOCAL_ZONE, to_local_time
-from feedforge.operators.lookup import bounded_broadcast
 from feedforge.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, quality_report, raise_on_errors
 from feedforge.plans import users
 from feedforge.session import cut_lineage, new_run_dir
@@ -130,13 +129,11 @@ def link_services(services: DataFrame, xwalk: DataFrame, emails: DataFrame) -> D
 
 def service_fact(linked: DataFrame, catalog: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Catalog alignment, current flag and duration for linked services."""
-    cat = bounded_broadcast(
-        catalog.select(
-            F.col("service_code").alias("_code"),
-            F.col("canonical_service_name").alias("_name"),
-            F.col("service_category").alias("_category"),
-            F.col("description").alias("_description"),
-        )
+    cat = catalog.select(
+        F.col("service_code").alias("_code"),
+        F.col("canonical_service_name").alias("_name"),
+        F.col("service_category").alias("_category"),
+        F.col("description").alias("_description"),
     )
     joined = linked.join(cat, lookup_code(F.col("service_code")) == F.col("_code"), "left")
     as_of_midnight = F.lit(as_of).cast("timestamp_ntz")
@@ -287,7 +284,7 @@ def catalog_misses(spark: SparkSession, root: str) -> DataFrame:
     services = stage_service_rows(spark, root).select(
         "service_key", "source_system", lookup_code(F.col("service_code")).alias("code")
     )
-    known = bounded_broadcast(stage_catalog(spark, root).select(F.col("service_code").alias("_code")))
+    known = stage_catalog(spark, root).select(F.col("service_code").alias("_code"))
     return (
         services.join(known, F.col("code") == F.col("_code"), "left_anti")
         .groupBy("code", "source_system")

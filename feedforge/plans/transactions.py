@@ -24,7 +24,7 @@ from feedforge.functions.json import (
 )
 from feedforge.functions.text import nfkc, strip_ws
 from feedforge.functions.times import LOCAL_ZONE, whole_units_between
-from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule, checks_table
+from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule, checks_table, quality_report, raise_on_errors
 from feedforge.operators.semistructured import JsonField, dead_letters, flatten, key_registry, parse_column
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
@@ -183,16 +183,21 @@ def build_transactions(
     out_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     loaded_at: dt.datetime | None = None,
+    enforce: bool = True,
 ) -> DataFrame:
     """Whole transaction job: the fact and the dead letters from one parse, in one run.
 
+    With ``enforce``, a broken error rule fails the job before the fact is published.
+
     The parsed distinct rows are checkpointed so both outputs read one parse.
     """
     parsed = cut_lineage(parsed_rows(raw_transactions(spark, root).distinct()))
     stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
     dlq = dead_letters(parsed, "transaction_data").select(*DEAD_LETTER_COLUMNS)
-    publish(dlq.withColumn("_detected_at", stamp), f"{out_dir}/transaction_dead_letters")
+    publish(dlq.withColumn("_detected_at", stamp).withColumn("_as_of", F.lit(as_of)), f"{out_dir}/transaction_dead_letters")
     fact = transactions_fact(staged_from_parsed(parsed), as_of)
+    if enforce:
+        raise_on_errors(quality_report({"fct_transactions": fact}, transaction_rules()))
     publish(fact.withColumn("_loaded_at", stamp).withColumn("_as_of", F.lit(as_of)), f"{out_dir}/fct_transactions")
     return fact
 

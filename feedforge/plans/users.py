@@ -486,13 +486,18 @@ def provider_scoped_identities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def email_name_key(email: Column, min_length: int = 4) -> Column:
-    """Letters of an email's local part, lower case; NULL when shorter than ``min_length``."""
-    local = F.regexp_replace(F.substring_index(email, "@", 1), r"(?U)[^\p{L}]", "")
-    return F.when(F.length(local) >= min_length, F.lower(local))
+def email_name_key(email: Column) -> Column:
+    """How the name in an email's local part sounds: its first letter and its later consonants.
+
+    Spellings that differ in vowels or doubled letters (ahmed, ahmad, ahmmed) share a key.
+    NULL when the local part has no letter.
+    """
+    name = F.lower(F.regexp_replace(F.substring_index(email, "@", 1), r"(?U)[^\p{L}]", ""))
+    sound = F.regexp_replace(F.regexp_replace(name, "(?<!^)[aeiouy]", ""), r"(.)\1+", "$1")
+    return F.when(F.length(sound) > 0, sound)
 
 
-def phone_near_keys(phone: Column, max_length: int = 15) -> Column:
+def phone_near_keys(phone: Column) -> Column:
     """The phone and each variant with one digit removed (symmetric deletion keys).
 
     Two phones equal up to one substituted, inserted or removed digit share a key, so
@@ -500,16 +505,15 @@ def phone_near_keys(phone: Column, max_length: int = 15) -> Column:
     """
     n = F.length(phone)
     variants = F.transform(
-        F.sequence(F.lit(1), F.least(n, F.lit(max_length))),
-        lambda i: F.concat(F.substring(phone, F.lit(1), i - 1), F.substring(phone, i + 1, F.lit(max_length))),
+        F.sequence(F.lit(1), n), lambda i: F.concat(F.substring(phone, F.lit(1), i - 1), F.substring(phone, i + 1, n))
     )
-    return F.when(phone.isNotNull(), F.array_union(F.array(phone), variants))
+    return F.when(n > 0, F.array_union(F.array(phone), variants))
 
 
 def fuzzy_identity_matching(spark: SparkSession, root: str) -> DataFrame:
-    """Extends exact identities with records that share a name and a near-equal phone.
+    """Extends exact identities with records of similar names and near-equal phones.
 
-    Records are blocked on (letters of the email's local part, phone deletion key). Each
+    Records are blocked on (sound of the email's local part, phone deletion key). Each
     block links its identities to the block's smallest identity (a star, so edges grow
     with the records, not with their pairs), and connected components over exact
     identities plus these links give the extended identity. One row per record:

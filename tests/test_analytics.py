@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feedforge.operators.sketches import distinct_estimate, group_quantiles, heavy_hitters
-from feedforge.plans import analytics, transactions
+from feedforge.plans import analytics, bills, transactions
+from tests.bags import bag
 
 
 def test_heavy_hitters_bounds_on_skewed_rows(spark):
@@ -68,7 +69,7 @@ def test_group_quantiles_exact_for_small_groups(spark):
 def test_distinct_estimate_exact_when_small_and_close_when_large(spark):
     rows = [("small", f"c{i % 37}") for i in range(500)] + [("big", f"c{i}") for i in range(30000)] + [(None, "x"), (None, None)]
     df = spark.createDataFrame(rows, "g string, c string")
-    got = {r.g: (r.rows, r.estimate) for r in distinct_estimate(df, ["g"], "c", exact_below=1000).collect()}
+    got = {r.g: (r.rows, r.estimate) for r in distinct_estimate(df, ["g"], "c").collect()}
     assert got["small"] == (500, 37.0) and got[None] == (2, 1.0)
     assert abs(got["big"][1] - 30000) <= 0.05 * 30000
 
@@ -125,3 +126,11 @@ def test_merchant_category_inference_holdout_accuracy(spark, sf001):
     held = [m for m in truth if m and m[-1] in "78"]
     assert held and all(m in pred for m in held)
     assert sum(pred[m] == truth[m] for m in held) / len(held) >= 0.8
+
+
+def test_holdout_outcomes_reach_no_feature(spark, sf0001):
+    fact = bills.fact_bills(spark, sf0001).filter(F.col("payment_status").isin("paid", "failed"))
+    held = analytics.is_holdout_bill(F.col("bill_id"))
+    flipped = fact.withColumn("is_failed", F.when(held, ~F.col("is_failed").cast("boolean")).otherwise(F.col("is_failed").cast("boolean")))
+    columns = ["bill_id", "f_prior_bills", "f_prior_failures", "f_prior_fail_rate"]
+    assert bag(analytics.bill_features(fact).select(*columns)) == bag(analytics.bill_features(flipped).select(*columns))

@@ -6,11 +6,14 @@ from tests.bags import bag
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from feedforge.operators.quality import QualityCheckFailed
 from feedforge.operators.upsert import upsert_latest
 from feedforge.plans import bills
 from feedforge.sources.feeds import FEED_SCHEMAS
+from feedforge.sources.store import path_exists
 
 
 def raw_rows(spark, rows):
@@ -97,3 +100,33 @@ def test_drifted_reader_tags_origins(spark, sf0001):
     assert dict(df.dtypes)["bill_id"] == "bigint" and dict(df.dtypes)["amount"] == "double"
     typed = df.filter("origin = 'typed'")
     assert typed.filter(F.col("payment_status") != F.lower("payment_status")).count() == 0
+
+
+def written_feed(spark, folder, rows):
+    raw_rows(spark, rows).write.parquet(f"{folder}/bill_feed.parquet")
+    return folder
+
+
+def test_broken_rule_stops_the_bills_job(spark, scratch_dir):
+    # A made-up bill with a negative amount.
+    bad = ("200", "REF-9", "C000000002", "2024-01-02", "-5.00", "0", "5.00", "SAR", "paid", "2024-01-01 00:00:00", EXTRACTED)
+    root = written_feed(spark, scratch_dir, [CASES[0], bad])
+    with pytest.raises(QualityCheckFailed, match="bills_amount_nonneg"):
+        bills.build_bills(spark, root, f"{scratch_dir}/out")
+    assert not path_exists(spark, f"{scratch_dir}/out/fct_bills")
+
+
+def test_settlement_delays(spark, scratch_dir):
+    # Made-up versions: (bill, status, hours after the first extraction, currency)
+    versions = [
+        (1, "pending", 0, "SAR"), (1, "paid", 4, "SAR"), (1, "paid", 9, "SAR"), (2, "pending", 1, None), (2, "paid", 3, "sar"),
+        (3, "paid", 0, "SAR"), (3, "pending", 2, "SAR"), (4, "pending", 0, "USD"), (4, "pending", 5, "USD"), (4, "paid", 10, None),
+        (5, "pending", 0, "SAR"), (5, "paid", 12, "SAR"), (1, "paid", 4, "SAR"),
+    ]
+    rows = [
+        (str(b), f"REF-{b}", "C000000002", "2024-01-02", "1", "0", "1", c, s, "2024-01-01 00:00:00", EXTRACTED + dt.timedelta(hours=h))
+        for b, s, h, c in versions
+    ]
+    got = bills.settlement_delay_by_currency(spark, written_feed(spark, scratch_dir, rows)).collect()
+    month = dt.date(2024, 1, 1)
+    assert {tuple(r) for r in got} == {("SAR", month, 3, 6.0, 4.0, 12.0), (None, month, 1, 10.0, 10.0, 10.0)}

@@ -175,3 +175,10 @@ def test_wall_clock_arithmetic_ignores_daylight_saving_gaps(spark):
         F.unix_micros(wall_clock_as_instant(F.col("a"))).alias("micros"),
     ).first()
     assert row.secs == 5400 and row.micros == 1678588200000000
+
+
+def test_dates_with_a_final_line_break_are_no_dates(spark):
+    row = spark.range(1).select(
+        safe_json_extract(F.lit('{"d": "2024-07-01\\n"}'), "$.d", "DATE"), safe_json_extract(F.lit('{"d": "2024-07-01"}'), "$.d", "DATE")
+    ).first()
+    assert row[0] is None and str(row[1]) == "2024-07-01"

@@ -187,3 +187,15 @@ def test_stage_users_keeps_every_row(spark, odd):
     staged = users.stage_user_rows(spark, odd)
     raw = sum(spark.read.parquet(f"{odd}/{t}.parquet").count() for t in ("users_a", "users_b", "users_c"))
     assert staged.count() == raw
+
+
+def test_similar_names_and_phones_of_any_length_share_keys(spark):
+    from feedforge.plans.users import email_name_key, phone_near_keys
+
+    mails = ["ahmed.ali@a.com", "ahmad_ali7@b.com", "ali@a.com", "omar@a.com", "7@a.com", None]
+    keys = [r[0] for r in spark.createDataFrame([(m,) for m in mails], "m string").select(email_name_key(F.col("m"))).collect()]
+    assert keys[0] == keys[1] and len({*keys[1:4]}) == 3 and keys[4:] == [None, None]
+    long = "12345678901234567890"
+    phones = [long, long[:-1] + "9", long[:-2], None]
+    near = [r[0] for r in spark.createDataFrame([(p,) for p in phones], "p string").select(phone_near_keys(F.col("p"))).collect()]
+    assert set(near[0]) & set(near[1]) and not set(near[0]) & {near[2][0]} and near[3] is None
