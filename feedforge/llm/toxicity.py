@@ -183,9 +183,17 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return F.arrow_udf(run, kind).asNondeterministic()(text)
 
 
-def fit_toxicity(labelled: DataFrame, calibration_rows: int = 4000, prior: float = 10.0, drift: float = 1.5) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame,
+    calibration_rows: int = 4000,
+    prior: float = 10.0,
+    drift: float = 1.5,
+    label_counts: dict[int, int] | None = None,
+) -> ToxicityModel:
     """Learn from all rows of (doc_id, text, toxic) whose label is not null.
 
+    ``label_counts`` tells how common the labels are where ``labelled`` is a sample that is not.
+
     Words are counted over four fifths of the documents. The other fifth, of which at most about
     ``calibration_rows`` of each label are scored, fits the Gumbel distribution and the curve.
     """
@@ -204,10 +212,10 @@ def fit_toxicity(labelled: DataFrame, calibration_rows: int = 4000, prior: float
         )
 
     kept = labelled.filter(share < 0.2)
-    sizes = {bool(r["toxic"]): r["count"] for r in kept.groupBy("toxic").count().collect()}
+    sizes = label_counts or {r["toxic"]: r["count"] for r in kept.groupBy("toxic").count().collect()}
     made = F.arrow_udf(run, "n long, s array<double>")(F.col("text"))
     rows = balanced_sample(kept, "toxic", "doc_id", calibration_rows, seed=5).select("toxic", made.alias("m")).collect()
-    if len(sizes) < 2 or not rows:
+    if len({r["toxic"] for r in rows}) < 2:
         return model
     y = np.array([r["toxic"] for r in rows], float)
     n = np.array([max(r["m"]["n"], 1) for r in rows], float)
@@ -221,7 +229,7 @@ def fit_toxicity(labelled: DataFrame, calibration_rows: int = 4000, prior: float
     model = replace(model, location=location, scale=scale)
     x = np.log1p([evidence(r["m"]["n"], [(0, 0, s) for s in r["m"]["s"]], model) for r in rows])
     # Logistic regression by Newton's method; weights give both labels their true shares.
-    weight = np.where(clean, sizes[False] / max(clean.sum(), 1), sizes[True] / max((~clean).sum(), 1))
+    weight = np.where(clean, sizes[0] / max(clean.sum(), 1), sizes[1] / max((~clean).sum(), 1))
     design, beta = np.stack([np.ones_like(x), x], 1), np.zeros(2)
     weight = weight / weight.sum() * len(weight)
     for _ in range(30):
@@ -237,11 +245,17 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, threshold: float = 0.3)
     return made.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of every document; a quarter of the ids is held out of training."""
+def document_toxicity(spark: SparkSession, root: str, rows_per_label: int = 20_000) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out of training.
+
+    The model learns from about ``rows_per_label`` documents of each label. That bounds the sample's
+    ids, which go to the documents, so that no text is shuffled.
+    """
     docs = read_documents(spark, root).select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     labels = labels.filter(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    sample = balanced_sample(labels, "toxic", "doc_id", rows_per_label, seed=9)
+    model = fit_toxicity(docs.join(F.broadcast(sample), "doc_id"), label_counts=counts)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
