@@ -1,4 +1,4 @@
-"""Exact ranks and running sums within groups, without gathering a hot group in one task.
+"""Exact ranks, running sums and running maxima within groups, without gathering a hot group in one task.
 
 A plain ``Window.partitionBy(keys)`` sends every row of a key to one task; a key holding a
 third of the table then runs in a single task. Here the rows are range-partitioned on the
@@ -22,12 +22,14 @@ def running_rank(
     order: list[Column],
     rank_col: str = "rank",
     prior_sums: dict[str, str] | None = None,
+    prior_max: dict[str, str] | None = None,
     num_slices: int | None = None,
 ) -> DataFrame:
     """Adds ``rank_col`` (1-based row number within ``keys`` by ``order``) and, for each
-    ``out: col`` in ``prior_sums``, the sum of ``col`` over the group's earlier rows (0 for the first).
+    ``out: col`` in ``prior_sums``, the sum of ``col`` over the group's earlier rows (0 for the first);
+    for each in ``prior_max``, their greatest ``col`` (NULL for the first).
     """
-    prior_sums = prior_sums or {}
+    prior_sums, prior_max = prior_sums or {}, prior_max or {}
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
@@ -40,8 +42,12 @@ def running_rank(
     numbered = sliced.withColumn("_local_rank", F.row_number().over(local))
     for out, c in prior_sums.items():
         numbered = numbered.withColumn(f"_local_{out}", F.coalesce(F.sum(c).over(before), F.lit(0)))
+    for out, c in prior_max.items():
+        numbered = numbered.withColumn(f"_local_{out}", F.max(c).over(before))
     pieces = sliced.groupBy("_slice", *keys).agg(
-        F.count("*").alias("_n"), *[F.sum(c).alias(f"_s_{out}") for out, c in prior_sums.items()]
+        F.count("*").alias("_n"),
+        *[F.sum(c).alias(f"_s_{out}") for out, c in prior_sums.items()],
+        *[F.max(c).alias(f"_m_{out}") for out, c in prior_max.items()],
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
@@ -49,10 +55,13 @@ def running_rank(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_s_{out}").over(earlier), F.lit(0)).alias(f"_off_{out}") for out in prior_sums],
+        *[F.max(f"_m_{out}").over(earlier).alias(f"_off_{out}") for out in prior_max],
     )
     on = [F.col("_slice") == F.col("_o_slice")] + [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
     joined = numbered.join(offsets, on)
     result = joined.withColumn(rank_col, (F.col("_local_rank") + F.col("_off")).cast("bigint"))
     for out in prior_sums:
         result = result.withColumn(out, F.col(f"_local_{out}") + F.col(f"_off_{out}"))
-    return result.select(*df.columns, rank_col, *prior_sums)
+    for out in prior_max:
+        result = result.withColumn(out, F.greatest(f"_local_{out}", f"_off_{out}"))
+    return result.select(*df.columns, rank_col, *prior_sums, *prior_max)

@@ -300,11 +300,10 @@ def bill_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
     ).select("bill_id", "amount", "vat", "total_amount", "vat_percentage", diff.alias("difference"))
 
 
-def daily_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+def daily_payment_summary_from(fact: DataFrame) -> DataFrame:
     """Daily totals per currency, newest date first."""
     return (
-        fact_bills(spark, root)
-        .groupBy("payment_date_key", "currency_code")
+        fact.groupBy("payment_date_key", "currency_code")
         .agg(
             F.count("*").alias("transaction_count"),
             F.sum("amount").alias("total_amount"),
@@ -319,10 +318,14 @@ def daily_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def payment_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+def daily_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals per currency, newest date first."""
+    return daily_payment_summary_from(fact_bills(spark, root))
+
+
+def payment_status_distribution_from(fact: DataFrame) -> DataFrame:
     return (
-        fact_bills(spark, root)
-        .groupBy("payment_status")
+        fact.groupBy("payment_status")
         .agg(
             F.count("*").alias("bill_count"),
             F.sum("total_amount").alias("total_amount"),
@@ -334,16 +337,24 @@ def payment_status_distribution(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def bills_by_reference(spark: SparkSession, root: str, prefix: str = "REF-") -> DataFrame:
+def payment_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return payment_status_distribution_from(fact_bills(spark, root))
+
+
+def bills_by_reference_from(fact: DataFrame, prefix: str = "REF-") -> DataFrame:
     """Bills whose reference starts with ``prefix`` (case-sensitive), newest payment first."""
     return (
-        fact_bills(spark, root)
-        .filter(F.col("billing_system_reference_no").startswith(prefix))
+        fact.filter(F.col("billing_system_reference_no").startswith(prefix))
         .select("bill_id", "billing_system_reference_no", "customer_id", "payment_date", "total_amount", "payment_status")
         .orderBy(F.col("payment_date").desc())
     )
 
 
+def bills_by_reference(spark: SparkSession, root: str, prefix: str = "REF-") -> DataFrame:
+    """Bills whose reference starts with ``prefix`` (case-sensitive), newest payment first."""
+    return bills_by_reference_from(fact_bills(spark, root), prefix)
+
+
 def bills_by_status(spark: SparkSession, root: str) -> DataFrame:
     return fact_bills(spark, root).groupBy("payment_status").agg(
         F.count("*").alias("bill_count"), F.sum("total_amount").alias("total")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,45 @@ def build_marts(
     return counts
 
 
+def refresh_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the marts once, then refresh every report from the stored marts.
+
+    The marts are offered to SQL in this session under their names. Returns the row count of each
+    stored report.
+    """
+    base = out_dir or new_run_dir(spark, "refresh_reports")
+    loaded_at = dt.datetime.now(dt.timezone.utc)
+    members = users.members_of(spark, root)
+    dim = users.build_unified_users(spark, root, f"{base}/dim_unified_users", loaded_at=loaded_at, members=members)
+    services.build_user_services(spark, root, f"{base}/fct_user_services", dim, loaded_at=loaded_at, members=members)
+    bills.build_bills(spark, root, base, loaded_at=loaded_at)
+    transactions.build_transactions(spark, root, base, loaded_at=loaded_at)
+    marts = {}
+    for name in ("dim_unified_users", "fct_user_services", "fct_bills", "fct_transactions", "transaction_dead_letters"):
+        marts[name] = read_published(spark, f"{base}/{name}")
+        marts[name].createOrReplaceTempView(name)
+    people, payments, sales = marts["dim_unified_users"], marts["fct_bills"], marts["fct_transactions"]
+    reports = {
+        "source_participation": users.source_participation_from(people),
+        "multi_source_users": users.multi_source_users_from(people),
+        "active_user_services": services.active_user_services_from(people, marts["fct_user_services"]),
+        "daily_payment_summary": bills.daily_payment_summary_from(payments),
+        "payment_status_distribution": bills.payment_status_distribution_from(payments),
+        "bills_by_reference": bills.bills_by_reference_from(payments),
+        "merchant_certification_summary": transactions.merchant_certification_summary_from(sales),
+        "payment_method_certification": transactions.payment_method_certification_from(sales),
+        "certificate_expiry_monitor": transactions.certificate_expiry_monitor_from(sales),
+        "hourly_transaction_patterns": transactions.hourly_transaction_patterns_from(sales),
+        "dead_letter_report": transactions.dead_letter_report_from(marts["transaction_dead_letters"]),
+    }
+    counts = []
+    for name, report in reports.items():
+        publish(report.withColumn("_loaded_at", F.lit(loaded_at)), f"{base}/reports/{name}")
+        stored = read_published(spark, f"{base}/reports/{name}")
+        counts.append(stored.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def build_all_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Entry point of the scheduled run; returns what it wrote."""
     return build_marts(spark, root, out_dir or new_run_dir(spark, "build_all_marts"))

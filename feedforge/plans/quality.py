@@ -67,12 +67,14 @@ def mart_rules() -> list[Rule]:
 
 
 def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    # Only equal rows are dropped here, so that the uniqueness rule sees repeated ids.
+    staged_txns = transactions.stage_transaction_rows(transactions.raw_transactions(spark, root).distinct())
     members = users.members_of(spark, root)
     return {
         "dim_unified_users": users.unified_users(spark, root, members=members),
         "fct_user_services": services.user_service_facts(spark, root, members=members),
         "fct_bills": bills.fact_bills(spark, root),
-        "fct_transactions": transactions.fact_transactions(spark, root),
+        "fct_transactions": transactions.transactions_fact(staged_txns),
     }
 
 

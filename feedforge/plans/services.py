@@ -2,7 +2,7 @@
 
 Service feed D references users by raw source id (looked up in the identity crosswalk),
 feed E by email (looked up among the emails of each identity's member records). The
-catalog is a small fixed reference table and is broadcast behind a size check.
+catalog is a small reference table; Spark broadcasts it when its size allows.
 """
 
 from __future__ import annotations
@@ -246,14 +246,13 @@ def fct_user_services_as_written(spark: SparkSession, root: str, as_of: dt.date
     )
 
 
-def active_user_services(spark: SparkSession, root: str) -> DataFrame:
+def active_user_services_from(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Per active unified user with services: distinct services, categories and names."""
-    members = users.members_of(spark, root)
-    dim = users.unified_users(spark, root, members=members).filter(F.col("is_active"))
-    fact = user_service_facts(spark, root, members=members)
+    people = dim.filter(F.col("is_active")).select("user_id", "email", "phone_number", "source_systems")
+    held = fact.select("unified_user_id", "service_key", "service_category", "service_name_canonical")
     names = F.array_sort(F.collect_set("service_name_canonical"))
     return (
-        dim.join(fact, dim["user_id"] == fact["unified_user_id"])
+        people.join(held, F.col("user_id") == F.col("unified_user_id"))
         .groupBy("user_id", "email", "phone_number", "source_systems")
         .agg(
             F.count_distinct("service_key").alias("total_services"),
@@ -264,6 +263,14 @@ def active_user_services(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def active_user_services(spark: SparkSession, root: str) -> DataFrame:
+    """Per active unified user with services: distinct services, categories and names."""
+    members = users.members_of(spark, root)
+    return active_user_services_from(
+        users.unified_users(spark, root, members=members), user_service_facts(spark, root, members=members)
+    )
+
+
 def orphan_services(spark: SparkSession, root: str) -> DataFrame:
     """Services whose user reference matches no person, or several."""
     fact = services_with_links(spark, root, keep=("user_id_raw", "user_reference_email", "_claims"))

@@ -139,6 +139,16 @@ def transactions_fact(staged: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
     )
 
 
+def fact_of(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The fact of raw rows in which equal transaction ids are redelivered copies.
+
+    Copies are dropped after flattening: only the columns that a report uses are shuffled, never
+    the documents, and filters on flattened columns stay above that step, so each document is
+    parsed once.
+    """
+    return transactions_fact(stage_transaction_rows(raw).dropDuplicates(["transaction_id"]), as_of)
+
+
 def dead_letter_rows(raw: DataFrame) -> DataFrame:
     """Distinct invalid raw rows with their original text and error type."""
     return dead_letters(parsed_rows(raw.distinct()), "transaction_data").select(*DEAD_LETTER_COLUMNS)
@@ -169,12 +179,8 @@ def stage_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The transactions fact, computed once and checkpointed.
-
-    Reports filter the fact on flattened columns; without the checkpoint Catalyst would
-    push those filters below the flattening and parse each document once per predicate.
-    """
-    return cut_lineage(transactions_fact(stage_transaction_rows(raw_transactions(spark, root).distinct()), as_of))
+    """The transactions fact as a lazy DataFrame (not stored)."""
+    return fact_of(raw_transactions(spark, root), as_of)
 
 
 def build_transactions(
@@ -223,20 +229,23 @@ def dead_letter_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, f"{base}/transaction_dead_letters").select(*DEAD_LETTER_COLUMNS)
 
 
+def dead_letter_report_from(stored: DataFrame) -> DataFrame:
+    """Dead-lettered transactions of the stored table, newest detection first."""
+    return stored.orderBy(F.col("_detected_at").desc()).select(
+        "transaction_id", "merchant_name", "error_type", "error_message"
+    )
+
+
 def dead_letter_report(spark: SparkSession, root: str) -> DataFrame:
     """Dead-lettered transactions, newest detection first."""
     base = new_run_dir(spark, "dead_letter_report")
     transaction_dead_letters(spark, root, out_dir=base)
-    stored = read_published(spark, f"{base}/transaction_dead_letters")
-    return stored.orderBy(F.col("_detected_at").desc()).select(
-        "transaction_id", "merchant_name", "error_type", "error_message"
-    )
+    return dead_letter_report_from(read_published(spark, f"{base}/transaction_dead_letters"))
 
 
-def merchant_certification_summary(spark: SparkSession, root: str) -> DataFrame:
+def merchant_certification_summary_from(fact: DataFrame) -> DataFrame:
     return (
-        fact_transactions(spark, root)
-        .groupBy("merchant_name", "merchant_category")
+        fact.groupBy("merchant_name", "merchant_category")
         .agg(
             F.count("*").alias("transaction_count"),
             F.sum("transaction_amount").alias("total_revenue"),
@@ -250,10 +259,13 @@ def merchant_certification_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def payment_method_certification(spark: SparkSession, root: str) -> DataFrame:
+def merchant_certification_summary(spark: SparkSession, root: str) -> DataFrame:
+    return merchant_certification_summary_from(fact_transactions(spark, root))
+
+
+def payment_method_certification_from(fact: DataFrame) -> DataFrame:
     return (
-        fact_transactions(spark, root)
-        .groupBy("payment_method", "is_halal_certified")
+        fact.groupBy("payment_method", "is_halal_certified")
         .agg(
             F.count("*").alias("transaction_count"),
             F.sum("transaction_amount").alias("total_amount"),
@@ -263,24 +275,30 @@ def payment_method_certification(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def certificate_expiry_monitor(spark: SparkSession, root: str) -> DataFrame:
+def payment_method_certification(spark: SparkSession, root: str) -> DataFrame:
+    return payment_method_certification_from(fact_transactions(spark, root))
+
+
+def certificate_expiry_monitor_from(fact: DataFrame) -> DataFrame:
     keys = [
         "merchant_id", "merchant_name", "merchant_category", "certificate_id",
         "certificate_expiry_date", "is_certificate_valid", "days_until_certificate_expiry",
     ]
     return (
-        fact_transactions(spark, root)
-        .filter(F.col("is_halal_certified"))
+        fact.filter(F.col("is_halal_certified"))
         .groupBy(*keys)
         .agg(F.count("*").alias("recent_transactions"), F.sum("transaction_amount").alias("recent_revenue"))
         .orderBy(F.col("days_until_certificate_expiry").asc_nulls_last())
     )
 
 
-def hourly_transaction_patterns(spark: SparkSession, root: str) -> DataFrame:
+def certificate_expiry_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return certificate_expiry_monitor_from(fact_transactions(spark, root))
+
+
+def hourly_transaction_patterns_from(fact: DataFrame) -> DataFrame:
     return (
-        fact_transactions(spark, root)
-        .groupBy("transaction_hour", "merchant_category")
+        fact.groupBy("transaction_hour", "merchant_category")
         .agg(
             F.count("*").alias("transaction_count"),
             F.sum("transaction_amount").alias("total_amount"),
@@ -290,6 +308,10 @@ def hourly_transaction_patterns(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hourly_transaction_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_transaction_patterns_from(fact_transactions(spark, root))
+
+
 def certification_totals(spark: SparkSession, root: str) -> DataFrame:
     return fact_transactions(spark, root).groupBy("is_halal_certified").agg(
         F.count("*").alias("transaction_count"), F.sum("transaction_amount").alias("total_amount")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from feedforge.functions.calendar import days_between
 from feedforge.functions.contacts import normalize_email, normalize_phone, normalize_status
 from feedforge.functions.keys import surrogate_key
-from feedforge.functions.text import strip_ws
+from feedforge.functions.text import nullify_sentinels, strip_ws
 from feedforge.functions.times import LOCAL_ZONE, to_local_time
 from feedforge.operators.graph import connected_components
-from feedforge.operators.identity import contact_pairs, one_hop_membership, resolve_records
+from feedforge.operators.identity import contact_pairs, one_hop_membership, resolve_pairs, resolve_records
 from feedforge.operators.quality import require_unique_not_null
 from feedforge.operators.survivorship import SurvivorshipRules, survive
 from feedforge.operators.windows import running_rank
@@ -53,6 +53,12 @@ DEFAULT_PRIORITY = 5
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
+# Local wall-clock time that separates an earlier identity run from the current one.
+DEFAULT_REKEY_CUTOFF = dt.datetime(2024, 7, 1)
+
+# The longest user id that the unified tables accept, in characters.
+MAX_USER_ID_LENGTH = 64
+
 # How a raw user id in another feed names the user source system that issued it.
 USER_ID_SYSTEMS = ((r"^[0-9]+$", "system_a"), (r"^U", "system_b"))
 
@@ -86,7 +92,11 @@ def stage_feed(raw: DataFrame, feed: UserFeed, zone: str = LOCAL_ZONE, keep_raw:
         to_local_time(F.col(feed.updated), zone).alias("last_updated"),
     ]
     if keep_raw:
-        cols += [F.col(feed.email).alias("email_raw"), F.col(feed.phone).cast("string").alias("phone_raw")]
+        cols += [
+            F.col(feed.email).alias("email_raw"),
+            F.col(feed.phone).cast("string").alias("phone_raw"),
+            F.col(feed.created).alias("created_at_raw"),
+        ]
     return raw.select(*cols)
 
 
@@ -271,6 +281,30 @@ def stage_users(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return read_published(spark, table).select(*STAGED_USER_COLUMNS)
 
 
+def contract_rejects(staged: DataFrame) -> DataFrame:
+    """Staged records (with their raw values) that break the user type contract, with the reasons.
+
+    A creation time or a status that holds a value must be readable, and an id must fit the
+    unified tables. Blank text and stand-ins for a missing value are no violation.
+    """
+    reasons = F.array_compact(
+        F.array(
+            F.when(nullify_sentinels(F.col("created_at_raw")).isNotNull() & F.col("created_at").isNull(), F.lit("created_at")),
+            F.when(nullify_sentinels(F.col("status_raw")).isNotNull() & F.col("is_active").isNull(), F.lit("is_active")),
+            F.when(F.length("user_id_raw") > MAX_USER_ID_LENGTH, F.lit("user_id")),
+        )
+    )
+    columns = ["source_system", "user_id_raw", "created_at_raw", "status_raw"]
+    return staged.select(*columns, reasons.alias("reject_reasons")).filter(F.size("reject_reasons") > 0).distinct()
+
+
+def user_contract_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine of user records that break the type contract, written to its table."""
+    table = f"{out_dir or new_run_dir(spark, 'user_contract_rejects')}/user_rejects"
+    publish(contract_rejects(stage_user_rows(spark, root, keep_raw=True)), table)
+    return read_published(spark, table)
+
+
 def combine_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct contactable staged users with source priority and freshness rank."""
     return combined_users(spark, root)
@@ -295,18 +329,44 @@ def identity_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return crosswalk(resolved_members(contact_records(spark, root)))
 
 
+def rekey_map(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Each person id of the ``earlier`` records with the id its records have among ``current``.
+
+    A person's id is the smallest pair id among their contact pairs, so an old id is itself a
+    pair of the current run and finds its new id in one equi-join.
+    """
+    old = resolve_pairs(earlier).select(F.col("global_id").alias("old_user_id")).distinct()
+    new = resolve_pairs(current).select("pair_id", F.col("global_id").alias("new_user_id"))
+    mapped = cut_lineage(old.join(new, old["old_user_id"] == new["pair_id"]).select("old_user_id", "new_user_id"))
+    merged = mapped.groupBy(F.col("new_user_id").alias("_new")).agg(F.count("*").alias("merged_people"))
+    return mapped.join(merged, F.col("new_user_id") == F.col("_new")).select(
+        "old_user_id", "new_user_id", (F.col("old_user_id") != F.col("new_user_id")).alias("is_changed"), "merged_people"
+    )
+
+
+def identity_rekey_map(
+    spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_REKEY_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
+    """Person ids of the records created before ``cutoff`` mapped to today's ids, stored for jobs that hold old ids."""
+    table = f"{out_dir or new_run_dir(spark, 'identity_rekey_map')}/identity_rekey_map"
+    records = cut_lineage(contact_records(spark, root).select("email", "phone_number", "created_at"))
+    earlier = records.filter(F.col("created_at").isNull() | (F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    publish(rekey_map(earlier, records), table)
+    return read_published(spark, table)
+
+
 def user_survivorship(spark: SparkSession, root: str) -> DataFrame:
     """Surviving contact, status and lifetime values per resolved person."""
     return survivors(resolved_members(contact_records(spark, root)))
 
 
 def members_of(spark: SparkSession, root: str) -> DataFrame:
-    """Combined user records with their resolved identity.
+    """Combined user records with their resolved identity, stored once.
 
-    Identity resolution runs (and checkpoints) when this is called; pass the result to
-    the functions below that accept ``members`` so one job resolves identities once.
+    Identity resolution runs when this is called; pass the result to the functions below
+    that accept ``members`` so one job resolves identities and stages the feeds once.
     """
-    return resolved_members(contact_records(spark, root))
+    return cut_lineage(resolved_members(contact_records(spark, root)))
 
 
 def unified_users(
@@ -370,9 +430,9 @@ def contact_key_frequency(spark: SparkSession, root: str, min_pairs: int = 3) ->
     return parts[0].unionByName(parts[1])
 
 
-def source_participation(spark: SparkSession, root: str) -> DataFrame:
+def source_participation_from(dim: DataFrame) -> DataFrame:
     """Users per source record count, with their percentage of all users."""
-    counts = unified_users(spark, root).groupBy("source_record_count").agg(F.count("*").alias("user_count"))
+    counts = dim.groupBy("source_record_count").agg(F.count("*").alias("user_count"))
     total = F.sum("user_count").over(Window.partitionBy())
     return counts.select(
         "source_record_count",
@@ -381,16 +441,25 @@ def source_participation(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("source_record_count")
 
 
-def multi_source_users(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def source_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Users per source record count, with their percentage of all users."""
+    return source_participation_from(unified_users(spark, root))
+
+
+def multi_source_users_from(dim: DataFrame) -> DataFrame:
     """Unified users built from more than one record, largest first."""
     return (
-        unified_users(spark, root, as_of)
-        .filter(F.col("source_record_count") > 1)
+        dim.filter(F.col("source_record_count") > 1)
         .select("user_id", "email", "phone_number", "source_systems", "source_record_count", "days_since_last_update")
         .orderBy(F.col("source_record_count").desc())
     )
 
 
+def multi_source_users(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Unified users built from more than one record, largest first."""
+    return multi_source_users_from(unified_users(spark, root, as_of))
+
+
 def unified_user_count(spark: SparkSession, root: str) -> DataFrame:
     return unified_users(spark, root).agg(F.count("*").alias("user_count"))
 

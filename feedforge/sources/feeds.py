@@ -58,6 +58,8 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         },
     ),
     "txn_feed": _text("transaction_id", "merchant_name", "transaction_data", "created_at"),
+    "txn_archive": _text("transaction_id", "merchant_name", "transaction_data", "created_at"),
+    "refund_feed": _text("refund_id", "transaction_id", "refund_type", "amount", "refunded_at"),
 }
 
 
