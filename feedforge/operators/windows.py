@@ -65,3 +65,16 @@ def running_rank(
     for out in prior_max:
         result = result.withColumn(out, F.greatest(f"_local_{out}", f"_off_{out}"))
     return result.select(*df.columns, rank_col, *prior_sums, *prior_max)
+
+
+def with_middle(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Adds ``is_middle``, true on the one or two middle rows of each group by ``order``.
+
+    The mean of their values is the group's exact median, found without a task that holds the group.
+    """
+    ranked = cut_lineage(running_rank(df, keys, order, rank_col="_rank"))
+    # Stored first, so that Spark can split a hot group in the join.
+    sizes = cut_lineage(ranked.groupBy(*keys).agg(F.count("*").alias("_size")).withColumnsRenamed({k: f"_{k}" for k in keys}))
+    joined = ranked.join(sizes, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    twice = F.col("_rank") * 2
+    return joined.select(*df.columns, twice.between(F.col("_size"), F.col("_size") + 2).alias("is_middle"))

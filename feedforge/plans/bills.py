@@ -30,7 +30,7 @@ from feedforge.operators.quality import (
     raise_on_errors,
 )
 from feedforge.operators.upsert import latest_per_key, upsert_latest
-from feedforge.operators.windows import running_rank
+from feedforge.operators.windows import with_middle
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.drifted import is_all_text, read_under_contract
 from feedforge.sources.feeds import feed_path, read_feed
@@ -596,14 +596,10 @@ def settlement_delay_by_currency(spark: SparkSession, root: str) -> DataFrame:
         ((F.unix_micros("paid.extracted_at") - F.unix_micros("start")) / 3.6e9).alias("hours"),
     )
     keys = ["currency_code", "settlement_month"]
-    # Ranked by many tasks: one currency may hold nearly all bills.
-    ranked = cut_lineage(running_rank(settled, keys, [F.col("hours"), F.col("bill_id")]))
-    sizes = ranked.groupBy(*keys).agg(F.count("*").alias("n")).select(*[F.col(k).alias(f"_{k}") for k in keys], "n")
-    joined = ranked.join(sizes, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    middle = (F.col("rank") * 2 >= F.col("n")) & (F.col("rank") * 2 <= F.col("n") + 2)
-    return joined.groupBy(*keys).agg(
+    marked = with_middle(settled, keys, [F.col("hours"), F.col("bill_id")])
+    return marked.groupBy(*keys).agg(
         F.count("*").alias("settled_bills"),
         F.avg("hours").alias("avg_hours"),
-        F.avg(F.when(middle, F.col("hours"))).alias("median_hours"),
+        F.avg(F.when(F.col("is_middle"), F.col("hours"))).alias("median_hours"),
         F.max("hours").alias("max_hours"),
     )
