@@ -83,9 +83,12 @@ def leaf_templates(variants: DataFrame, min_texts: int, agreement: float) -> Dat
     ``variants`` has one row (leaf, codes, n) for each distinct line of a leaf.
     """
     busy = variants.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    busy = busy.filter((F.col("total") >= min_texts) & (F.col("kinds") > 1)).select("leaf", "total")
+    busy = busy.filter((F.col("total") >= min_texts) & (F.col("kinds") > 1)).select("leaf", "total").checkpoint()
+    # Stored before the tokens are counted: else the counts would keep the join's partitioning by leaf,
+    # and a leaf that most lines reach would be counted by one task.
+    joined = variants.join(busy, "leaf").select("leaf", "total", "n", "codes").checkpoint()
     places = F.explode(F.sequence(F.lit(0), (F.length("codes") / 2 - 1).cast("int")))
-    tokens = variants.join(busy, "leaf").select("leaf", "total", "n", "codes", places.alias("at"))
+    tokens = joined.select("leaf", "total", "n", "codes", places.alias("at"))
     tokens = tokens.groupBy("leaf", "total", "at", code_at(F.col("codes"), F.col("at")).alias("code")).agg(F.sum("n").alias("n"))
     best = tokens.groupBy("leaf", "total", "at").agg(F.max(F.struct("n", "code")).alias("best"))
     code = F.when(F.col("best.n") >= F.col("total") * agreement, F.hex("best.code")).otherwise("0000")
