@@ -162,9 +162,13 @@ def to_arrow(kind: str):
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, chars_per_edit: int = 15) -> DataFrame:
-    """The documents without a passage of any item, with all their columns."""
-    found = find_passages(docs, items, chars_per_edit).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without a passage of any item, with all their columns.
+
+    Each text is judged by itself, so rows that share a doc_id, or have none, do not decide for each other.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_passages(texts, items, chars_per_edit).select(F.col("doc_id").alias("text_hash")).distinct().checkpoint()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -146,25 +146,39 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return met.mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fp, component_id) for every row of (doc_id, text)."""
+def components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """(doc_id, text_hash, fp, group, component_id) of every row; ``group`` is the component's smallest fingerprint."""
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")).checkpoint()
+    marked = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash(F.col("text"), shingle_words).alias("fp")).checkpoint()
     least = marked.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
     groups = connected_components(fingerprint_links(least.select("fp"), radius))
     groups = groups.select(F.col("node").alias("fp"), F.col("component").alias("group"))
     rooted = least.join(groups, "fp", "left").withColumn("group", F.coalesce("group", "fp"))
     roots = rooted.groupBy("group").agg(F.min("least").alias("component_id"))
     # Stored first: Spark can then split a fingerprint that a large part of the documents share.
-    component = rooted.join(roots, "group").select("fp", "component_id").checkpoint()
-    return marked.join(component, "fp").select("doc_id", "fp", "component_id")
+    component = rooted.join(roots, "group").select("fp", "group", "component_id").checkpoint()
+    return marked.join(component, "fp")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """(doc_id, fp, component_id) for every row of (doc_id, text).
+
+    Rows without a doc_id link like any other; a component of such rows alone has no id either.
+    """
+    return components(docs, shingle_words, radius).select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The documents that are the smallest doc_id of their component, with all their columns."""
-    found = near_duplicates(docs, shingle_words, radius)
-    kept = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each component, with all its columns: that of the smallest doc_id.
+
+    Where several rows of the component have that doc_id, or none has any, the lowest hash of a text decides.
+    """
+    found = components(docs, shingle_words, radius).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    keys = ["id_hash", "text_hash"]
+    kept = found.groupBy("group", F.xxhash64("doc_id").alias("id_hash")).agg(F.min("text_hash").alias("text_hash")).select(*keys)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash"))
+    # Equal rows are dropped within the partitions and order of the join.
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

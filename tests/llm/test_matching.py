@@ -40,6 +40,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash_dedup.near_duplicates(table(spark, [])).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = {"a": prose(1, 90), "b": prose(2, 90), "c": prose(3, 90), "d": prose(4, 90)}
+    ids = [(5, "a"), (5, "a"), (7, "a"), (5, "b"), (None, "b"), (None, "c"), (None, "c"), (None, "d"), (9, None), (8, None)]
+    docs = spark.createDataFrame([(i, texts.get(t), t, 1) for i, t in ids], "doc_id long, text string, row string, text_hash int")
+    kept = simhash_dedup.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["row"]) for r in kept.collect()) == Counter([(5, "a"), (5, "b"), (None, "c"), (None, "d"), (8, None)])
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [prose(i, 60) for i in range(120)] + ODD[:-1]
     rows = fingerprints.fingerprint_with_edits(table(spark, texts), slices=7).orderBy("doc_id").collect()
@@ -111,6 +120,8 @@ def test_edited_test_items_are_found(spark):
     assert texts[20][whole["start"] : whole["end"]] == items[2].upper() and whole["distance"] == 0
     kept = decontamination.remove_contaminated(table(spark, texts), benchmark)
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in range(len(texts)) if i not in (20, 21)]
+    shared = spark.createDataFrame([(1, items[2], 0), (1, texts[0], 1), (None, items[2], 2), (None, texts[1], 3)], "doc_id long, text string, text_hash int")
+    assert sorted(r["text_hash"] for r in decontamination.remove_contaminated(shared, benchmark).collect()) == [1, 3]
 
 
 def test_recurring_lines_are_cut_but_once(spark):
