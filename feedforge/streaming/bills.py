@@ -1,4 +1,4 @@
-"""Streaming bill loads: contract per micro-batch into the current-bills table."""
+"""Streaming bill loads: contract per micro-batch, merged into the current-bills table."""
 
 from __future__ import annotations
 
@@ -9,13 +9,10 @@ from feedforge.plans.bills import (
     accepted_rows,
     current_bills,
     reject_rows,
-    upsert_latest,
-    version_order,
 )
 from feedforge.session import new_run_dir
 from feedforge.sources.feeds import FEED_SCHEMAS
 from feedforge.streaming.common import (
-    batch_folder,
     committed_batches,
     feed_stream,
     read_batches,
@@ -26,43 +23,43 @@ from feedforge.streaming.common import (
 
 
 class BillLoader:
-    """foreachBatch handler: contract, quarantine, and a new current snapshot per batch.
+    """foreachBatch handler: contract, quarantine, and a merged snapshot every ``merge_every`` batches.
 
-    Per batch ``n`` it writes ``changes/batch_id=n`` (accepted rows), ``rejects/batch_id=n``
-    and ``current/batch_id=n`` = latest version per bill over the previous snapshot and
-    the changes. All three overwrite their folder, and the previous snapshot is the
-    newest committed one below ``n``, so a replayed batch produces the same folders.
-    No watermark: late bills are never dropped.
+    Per batch it writes the accepted rows (``changes``) and the others (``rejects``), so its
+    cost follows the batch and not the table. Every ``merge_every``-th batch also merges the last
+    snapshot and the changes since then into a new one (``current``). A replayed batch
+    counts once. No watermark: late bills are never dropped.
     """
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, merge_every: int = 20):
         self.out_dir = out_dir.rstrip("/")
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            accepted = accepted_rows(batch).select(*CURRENT_BILL_COLUMNS)
-            write_batch(accepted, f"{self.out_dir}/changes", batch_id)
+            write_batch(accepted_rows(batch).select(*CURRENT_BILL_COLUMNS), f"{self.out_dir}/changes", batch_id)
             write_batch(reject_rows(batch), f"{self.out_dir}/rejects", batch_id)
-            changes = spark.read.parquet(batch_folder(f"{self.out_dir}/changes", batch_id))
-            earlier = [i for i in committed_batches(spark, f"{self.out_dir}/current") if i < batch_id]
-            if earlier:
-                previous = spark.read.parquet(batch_folder(f"{self.out_dir}/current", earlier[-1]))
-                snapshot = upsert_latest(previous, changes, ["bill_id"], version_order())
-            else:
-                snapshot = current_bills(changes)
-            write_batch(snapshot, f"{self.out_dir}/current", batch_id)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % self.merge_every == 0:
+            write_batch(merged_bills(batch.sparkSession, self.out_dir, batch_id), f"{self.out_dir}/current", batch_id)
+
+
+def merged_bills(spark: SparkSession, out_dir: str, last_batch: int) -> DataFrame:
+    """Current bills after ``last_batch``: the newest snapshot before it under the changes since then."""
+    snapshots = {i: path for i, path in committed_batches(spark, f"{out_dir}/current").items() if i < last_batch}
+    merged = max(snapshots, default=-1)
+    changes = [path for i, path in committed_batches(spark, f"{out_dir}/changes").items() if merged < i <= last_batch]
+    return current_bills(spark.read.parquet(*[*snapshots.values()][-1:], *changes))
 
 
 def current_bill_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest committed current-bills snapshot."""
-    ids = committed_batches(spark, f"{out_dir}/current")
-    if not ids:
-        raise FileNotFoundError(f"no committed snapshot under {out_dir}/current")
-    return spark.read.parquet(batch_folder(f"{out_dir}/current", ids[-1])).select(*CURRENT_BILL_COLUMNS)
+    """The latest valid version of every bill loaded so far."""
+    loaded = committed_batches(spark, f"{out_dir}/changes")
+    if not loaded:
+        raise FileNotFoundError(f"no committed batch under {out_dir}/changes")
+    return merged_bills(spark, out_dir, max(loaded))
 
 
 def rejected_bill_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -112,6 +109,3 @@ def stream_dedup_bills(
     writer = dedup_bill_rows(stream, allowance).writeStream.format("parquet").option("path", f"{base}/rows").outputMode("append")
     run_until_caught_up(writer, f"{base}/_checkpoint")
     return spark.read.schema(FEED_SCHEMAS["bill_feed"]).parquet(f"{base}/rows")
-
-
-

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedforge.sources.feeds import FEED_SCHEMAS
+from feedforge.sources.store import current_version, publish
 
 
 def table_stream_path(root: str, name: str) -> str:
@@ -32,39 +33,33 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch: a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    """Store one micro-batch as a new version of its folder.
+
+    Readers take the newest version, so a replayed batch counts once and nothing is deleted.
+    """
+    publish(df, f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids with a committed folder under ``path``, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of the newest committed version of every batch under ``path``, by ascending batch id."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    ids = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id="))
+    versions = {i: current_version(spark, f"{path.rstrip('/')}/batch_id={i}") for i in ids}
+    return {i: version for i, version in versions.items() if version}
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed batch folders as one table with a ``batch_id`` column."""
+    """All committed batches as one table with a ``batch_id`` column."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-    ids = committed_batches(spark, path)
-    if not ids:
+    folders = committed_batches(spark, path).values()
+    if not folders:
         return spark.createDataFrame([], full)
-    paths = [batch_folder(path, i) for i in ids]
-    return spark.read.schema(full).option("basePath", path).parquet(*paths)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.names)
 
 
 def latest_batch_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from tests.bags import bag
+import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from feedforge.plans import bills, transactions
-from feedforge.sources.feeds import read_feed
+from feedforge.sources.feeds import FEED_SCHEMAS, read_feed
 from feedforge.streaming import bills as bill_streams
 from feedforge.streaming import transactions as txn_streams
+from feedforge.streaming.common import committed_batches, feed_stream, keyed_update_sink, latest_batch_rows, run_until_caught_up
+from tests.bags import bag
 
 
 def land_in_parts(df, landing, parts, start=0):
@@ -48,6 +51,35 @@ def test_replayed_batch_rewrites_same_folders(spark, sf0001, scratch_dir):
     assert bag(current) == bag(expected)
 
 
+def test_bill_loads_write_their_changes_and_merge_at_times(spark, sf0001, scratch_dir):
+    raw = read_feed(spark, sf0001, "bill_feed")
+    part = F.pmod(F.hash(*raw.columns), F.lit(5))
+    loader = bill_streams.BillLoader(scratch_dir, merge_every=2)
+    for batch_id in (0, 1, 1, 2, 3, 2, 3, 4):  # some batches are replayed
+        loader(raw.filter(part == batch_id), batch_id)
+    assert list(committed_batches(spark, f"{scratch_dir}/current")) == [1, 3]
+    expected = bills.current_bills(bills.accepted_rows(raw).select(*bills.CURRENT_BILL_COLUMNS))
+    assert bag(bill_streams.current_bill_table(spark, scratch_dir)) == bag(expected)
+
+
+def test_hourly_counts_take_late_rows_within_the_allowance(spark, scratch_dir):
+    # Made-up sales: one per file, each file a batch of its own.
+    times = ["2024-03-01T10:05:00", "2024-02-20T08:30:00", "2024-03-01T10:50:00", "2024-01-02T09:00:00", "2024-03-01T10:05:00"]
+    for i, time in enumerate(times):
+        document = json.dumps({"merchant": {"category": "food"}, "transaction": {"amount": {"value": 2.5}, "timestamp": time}})
+        row = (f"t{i % 4}", "Shop", document, "2024-03-02 00:00:00")
+        spark.createDataFrame([row], FEED_SCHEMAS["txn_feed"]).coalesce(1).write.parquet(f"{scratch_dir}/in/{i}")
+    counts = txn_streams.hourly_counts(feed_stream(spark, f"{scratch_dir}/in/*", "txn_feed", max_files_per_trigger=1))
+    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_update_sink(f"{scratch_dir}/out"))
+    run_until_caught_up(writer, f"{scratch_dir}/checkpoint")
+    rows = latest_batch_rows(spark, f"{scratch_dir}/out", counts.schema, ["window_start", "merchant_category"]).collect()
+    # The sale of January comes too late, and the last one is a copy of the first. Windows are in local time, UTC+3.
+    assert {(r["window_start"], r["transaction_count"], r["total_amount"]) for r in rows} == {
+        (dt.datetime(2024, 3, 1, 13), 2, 5.0),
+        (dt.datetime(2024, 2, 20, 11), 1, 2.5),
+    }
+
+
 def test_transaction_stream_load_equals_batch(spark, odd, scratch_dir):
     raw = read_feed(spark, odd, "txn_feed")
     landing = f"{scratch_dir}/landing"
