@@ -109,6 +109,23 @@ def test_bit_parallel_distance():
         assert decontamination.nearest_end(pattern, text) == edit_distance_anywhere(pattern, text)
 
 
+def covered(rows, doc_id):
+    return sorted({w for r in rows if r["doc_id"] == doc_id for w in range(r["start"], r["end"])})
+
+
+def test_every_passage_of_a_pair_is_found(spark):
+    long, short, copy = prose(1, 200), prose(2, 60), prose(3, 1000).split()
+    texts = [
+        f"{long} {prose(4, 60)} {short} {prose(5, 38)} {prose(6, 60)}",
+        f"{long} {prose(7, 60)} {short} {prose(8, 38)} {prose(6, 60)}",
+        " ".join(copy),
+        " ".join(copy[:500] + prose(9, 50).split() + copy[500:]),
+    ]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert covered(rows, 1) == [*range(200), *range(260, 320), *range(358, 418)]
+    assert covered(rows, 3) == [*range(500), *range(550, 1050)]
+
+
 def test_edited_test_items_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)] + ["", None, "12"]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
