@@ -126,6 +126,13 @@ def test_every_passage_of_a_pair_is_found(spark):
     assert covered(rows, 3) == [*range(500), *range(550, 1050)]
 
 
+def test_second_copies_of_a_passage_are_found(spark):
+    shared = prose(1, 60)
+    texts = [f"{prose(2, 50)} {shared}", f"{shared} {prose(3, 70)} {shared}"]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert covered(rows, 1) == [*range(60), *range(130, 190)]
+
+
 def test_edited_test_items_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)] + ["", None, "12"]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
