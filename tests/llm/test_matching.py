@@ -133,6 +133,20 @@ def test_second_copies_of_a_passage_are_found(spark):
     assert covered(rows, 1) == [*range(60), *range(130, 190)]
 
 
+def test_edited_passages_near_the_shortest_length_are_found(spark):
+    rng = random.Random(5)
+    texts, pairs = [], 120
+    for i in range(pairs):
+        shared = prose(1000 + i, 60).split()
+        texts.append(" ".join([prose(2000 + i, 40), *shared, prose(3000 + i, 40)]))
+        for at in rng.sample(range(2, 58), (3, 5, 8)[i % 3]):
+            shared[at] = f"changed{at}"
+        texts.append(" ".join([prose(4000 + i, 40), *shared, prose(5000 + i, 40)]))
+    found = {(r["other_id"], r["doc_id"]) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert found <= {(2 * i, 2 * i + 1) for i in range(pairs)}
+    assert [sum((2 * i, 2 * i + 1) in found for i in range(k, pairs, 3)) for k in range(3)] >= [40, 40, 38]
+
+
 def test_edited_test_items_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)] + ["", None, "12"]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
