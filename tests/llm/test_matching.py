@@ -147,6 +147,14 @@ def test_edited_passages_near_the_shortest_length_are_found(spark):
     assert [sum((2 * i, 2 * i + 1) in found for i in range(k, pairs, 3)) for k in range(3)] >= [40, 40, 38]
 
 
+def test_a_passage_of_common_phrases_is_found(spark):
+    shared = prose(1, 60).split()
+    texts = [f"{prose(100 + i, 30)} {' '.join(shared[i : i + 5])} {prose(200 + i, 30)}" for i in range(56)]
+    texts += [f"{prose(2, 40)} {' '.join(shared)}", f"{' '.join(shared)} {prose(3, 40)}"]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r["doc_id"], r["other_id"], r["start"], r["end"]) for r in rows} == {(57, 56, 0, 60)}
+
+
 def test_edited_test_items_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)] + ["", None, "12"]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
