@@ -8,7 +8,9 @@ found in at least ``min_texts`` different texts are boilerplate: the document wi
 smallest doc_id keeps its lines, all others lose them.
 
 Exact copies of a text count once, so copying a document does not make its prose boilerplate.
-Lines of fewer than ``min_tokens`` constant tokens always stay. A null text stays null, and
+Lines of fewer than ``min_tokens`` constant tokens have no varying fields but numbers, and must stand in
+``SHORT_FACTOR`` times as many texts, as short prose recurs by chance. Lines without a constant
+token always stay. A null text stays null, and
 rows of equal doc_id and text are treated alike.
 """
 
@@ -25,11 +27,12 @@ from feedforge.session import ensure_checkpoint_dir
 
 ship_by_value(__name__)
 
-LINES = "array<struct<line: int, leaf: bigint, codes: binary>>"
+SHORT_FACTOR = 3
+LINES = "array<struct<line: int, leaf: bigint, short: boolean, codes: binary>>"
 
 
 def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
-    """The lines of each text with at least ``min_tokens`` constant tokens.
+    """The lines of each text with a constant token; ``short`` ones have fewer than ``min_tokens``.
 
     ``leaf`` hashes the token count and the first ``depth`` tokens; ``codes`` has two bytes for
     each token, zero for a variable field.
@@ -38,7 +41,7 @@ def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
     def run(texts):
         import pyarrow as pa
 
-        out, kept_at, leaves, codes = np.zeros(len(texts) + 1, np.int64), [], [], []
+        out, kept_at, leaves, few, codes = np.zeros(len(texts) + 1, np.int64), [], [], [], []
         for block in blocks(texts):
             data = block.data
             starts, ends = spans(byte_class(outside="\t\n\r ")[data])
@@ -50,7 +53,9 @@ def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
             fixed = digits[ends] == digits[starts]
             hashed = np.where(fixed, SpanHasher(data)(starts, ends) | np.uint64(1), np.uint64(0))
             steady = np.concatenate([[0], np.cumsum(fixed)])
-            keep = np.flatnonzero(steady[firsts + counts] - steady[firsts] >= min_tokens)
+            constant = steady[firsts + counts] - steady[firsts]
+            keep = np.flatnonzero(constant)
+            few.append(constant[keep] < min_tokens)
             leaf = counts[keep].astype(np.uint64)
             for k in range(depth):
                 at = firsts[keep] + k
@@ -65,8 +70,8 @@ def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
             codes += [raw[2 * a : 2 * b] for a, b in zip(firsts[keep].tolist(), (firsts + counts)[keep].tolist(), strict=True)]
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         rows = pa.StructArray.from_arrays(
-            [pa.array(join(kept_at, np.int32)), pa.array(join(leaves, np.int64)), pa.array(codes, pa.binary())],
-            names=["line", "leaf", "codes"],
+            [pa.array(join(kept_at, np.int32)), pa.array(join(leaves, np.int64)), pa.array(join(few, bool)), pa.array(codes, pa.binary())],
+            names=["line", "leaf", "short", "codes"],
         )
         return pa.ListArray.from_arrays(pa.array(np.cumsum(out).astype(np.int32)), rows)
 
@@ -103,13 +108,13 @@ def recurring_lines(
     ensure_checkpoint_dir(docs.sparkSession)
     lines = parsed_lines(F.col("text"), depth, min_tokens)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("l"))
-    rows = rows.select("doc_id", "text_hash", "l.line", "l.leaf", "l.codes").checkpoint()
+    rows = rows.select("doc_id", "text_hash", "l.line", "l.leaf", "l.short", "l.codes").checkpoint()
     # Leaves that fewer lines reach than a template needs are dropped before anything else is counted.
     busy = rows.groupBy("leaf").count().filter(F.col("count") >= min_texts).select("leaf").checkpoint()
     rows = rows.join(busy, "leaf").checkpoint()
     # Stored, so that a leaf with many variants is not tied to one task by the count's partitioning.
-    variants = rows.groupBy("leaf", "codes").agg(F.count("*").alias("n")).checkpoint()
-    templates = leaf_templates(variants, min_texts, agreement).checkpoint()
+    variants = rows.groupBy("leaf", "short", "codes").agg(F.count("*").alias("n")).checkpoint()
+    templates = leaf_templates(variants.filter(~F.col("short")), min_texts, agreement).checkpoint()
     # A line follows its leaf's template if it agrees wherever the template is constant.
     digits = F.sequence(F.lit(0), (F.length("codes") / 2 - 1).cast("int"))
     fields = F.transform(digits, lambda i: F.substring("template", (i * 4 + 1).cast("int"), F.lit(4)))
@@ -117,14 +122,14 @@ def recurring_lines(
     agrees = F.forall(F.zip_with(fields, own, lambda t, c: (t == "0000") | (t == c)), lambda x: x)
     constant = F.size(F.filter(fields, lambda t: t != "0000")) >= min_tokens
     kinds = variants.join(templates, "leaf", "left").select(
-        "leaf", "codes", F.when(agrees & constant, F.col("template")).otherwise(F.hex("codes")).alias("template")
+        "leaf", "codes", F.when(~F.col("short") & agrees & constant, F.col("template")).otherwise(F.hex("codes")).alias("template")
     )
     kinds = kinds.select("leaf", "codes", F.xxhash64("leaf", "template").alias("template")).checkpoint()
-    marked = rows.join(kinds, ["leaf", "codes"]).select("doc_id", "text_hash", "line", "template").checkpoint()
-    texts = marked.groupBy("template", "text_hash").agg(F.min("doc_id").alias("first"))
-    boilerplate = texts.groupBy("template").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-    boilerplate = boilerplate.filter(F.col("texts") >= min_texts).select("template", "first").checkpoint()
-    lost = marked.join(boilerplate, "template").filter(F.col("doc_id") != F.col("first"))
+    marked = rows.join(kinds, ["leaf", "codes"]).select("doc_id", "text_hash", "line", "short", "template").checkpoint()
+    texts = marked.groupBy("template", "short", "text_hash").agg(F.min("doc_id").alias("first"))
+    boilerplate = texts.groupBy("template", "short").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
+    boilerplate = boilerplate.filter(F.col("texts") >= F.when(F.col("short"), SHORT_FACTOR * min_texts).otherwise(min_texts)).select("template", "short", "first").checkpoint()
+    lost = marked.join(boilerplate, ["template", "short"]).filter(F.col("doc_id") != F.col("first"))
     return lost.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 

@@ -182,6 +182,13 @@ def test_recurring_lines_are_cut_but_once(spark):
     assert line_templates.without_recurring_lines(table(spark, [])).collect() == []
 
 
+def test_short_recurring_lines_are_cut(spark):
+    texts = [f"{prose(i, 20)}\nAll rights reserved.\n\n12\n{prose(i + 100, 20)}" for i in range(40)]
+    texts += [f"{prose(i + 200, 20)}\nSeldom seen" for i in range(12)]
+    rows = line_templates.without_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["cut_lines"] for r in rows] == [[]] + [[1]] * 39 + [[]] * 12
+
+
 def test_license_labels(spark):
     texts = [
         "Released under the MIT License.",
