@@ -2,8 +2,8 @@
 
 A fixed-depth parse tree sorts lines by their number of tokens and their leading tokens; a
 token with a digit is a variable field from the start. In a leaf that enough lines reach, the
-positions where most lines agree are the template's constant part and the others become
-variable fields as well. A line that breaks a constant part is a template by itself. Templates
+tokens that many lines have at the same place are a template's constant part and the others become
+variable fields as well; a leaf has as many templates as it has kinds of lines. Templates
 found in at least ``min_texts`` different texts are boilerplate: the document with the
 smallest doc_id keeps its lines, all others lose them.
 
@@ -82,10 +82,11 @@ def code_at(codes: Column, position: Column) -> Column:
     return F.substring(codes, (position * 2 + 1).cast("int"), F.lit(2))
 
 
-def leaf_templates(variants: DataFrame, min_texts: int, agreement: float) -> DataFrame:
-    """(leaf, template): per leaf with enough lines, its tokens' codes, zero where lines disagree.
+def line_templates(variants: DataFrame, min_texts: int, min_tokens: int, agreement: float) -> DataFrame:
+    """(leaf, codes, template): the templates that a line may follow, from narrow to wide.
 
-    ``variants`` has one row (leaf, codes, n) for each distinct line of a leaf.
+    ``variants`` has one row (leaf, codes, n) for each distinct line of a leaf. A template keeps a
+    line's tokens that at least so many lines of the leaf have at their place, for every such number.
     """
     busy = variants.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     busy = busy.filter((F.col("total") >= min_texts) & (F.col("kinds") > 1)).select("leaf", "total").checkpoint()
@@ -94,11 +95,17 @@ def leaf_templates(variants: DataFrame, min_texts: int, agreement: float) -> Dat
     joined = variants.join(busy, "leaf").select("leaf", "total", "n", "codes").checkpoint()
     places = F.explode(F.sequence(F.lit(0), (F.length("codes") / 2 - 1).cast("int")))
     tokens = joined.select("leaf", "total", "n", "codes", places.alias("at"))
-    tokens = tokens.groupBy("leaf", "total", "at", code_at(F.col("codes"), F.col("at")).alias("code")).agg(F.sum("n").alias("n"))
-    best = tokens.groupBy("leaf", "total", "at").agg(F.max(F.struct("n", "code")).alias("best"))
-    code = F.when(F.col("best.n") >= F.col("total") * agreement, F.hex("best.code")).otherwise("0000")
-    parts = best.select("leaf", F.struct("at", code.alias("code")).alias("part")).groupBy("leaf").agg(F.collect_list("part").alias("parts"))
-    return parts.select("leaf", F.array_join(F.transform(F.array_sort("parts"), lambda p: p["code"]), "").alias("template"))
+    tokens = tokens.withColumn("code", F.hex(code_at(F.col("codes"), F.col("at")))).filter(F.col("code") != "0000")
+    common = tokens.groupBy("leaf", "at", "code").agg(F.sum("n").alias("lines")).filter(F.col("lines") >= min_texts).checkpoint()
+    own = tokens.join(common, ["leaf", "at", "code"]).groupBy("leaf", "total", "codes")
+    own = own.agg(F.array_sort(F.collect_list(F.struct("at", "code", "lines"))).alias("parts"))
+    least = F.explode(F.array_distinct(F.transform("parts", lambda p: p["lines"])))
+    own = own.select("leaf", "total", "codes", "parts", least.alias("least"))
+    own = own.withColumn("kept", F.filter("parts", lambda p: p["lines"] >= F.col("least")))
+    # Tokens that fewer lines share make a template only if they are half of the line.
+    alike = (F.col("least") >= F.col("total") * agreement) | (F.size("kept") * 4 >= F.length("codes"))
+    own = own.filter((F.size("kept") >= min_tokens) & alike)
+    return own.select("leaf", "codes", F.xxhash64("leaf", "kept").alias("template"))
 
 
 def recurring_lines(
@@ -114,17 +121,9 @@ def recurring_lines(
     rows = rows.join(busy, "leaf").checkpoint()
     # Stored, so that a leaf with many variants is not tied to one task by the count's partitioning.
     variants = rows.groupBy("leaf", "short", "codes").agg(F.count("*").alias("n")).checkpoint()
-    templates = leaf_templates(variants.filter(~F.col("short")), min_texts, agreement).checkpoint()
-    # A line follows its leaf's template if it agrees wherever the template is constant.
-    digits = F.sequence(F.lit(0), (F.length("codes") / 2 - 1).cast("int"))
-    fields = F.transform(digits, lambda i: F.substring("template", (i * 4 + 1).cast("int"), F.lit(4)))
-    own = F.transform(digits, lambda i: F.hex(code_at(F.col("codes"), i)))
-    agrees = F.forall(F.zip_with(fields, own, lambda t, c: (t == "0000") | (t == c)), lambda x: x)
-    constant = F.size(F.filter(fields, lambda t: t != "0000")) >= min_tokens
-    kinds = variants.join(templates, "leaf", "left").select(
-        "leaf", "codes", F.when(~F.col("short") & agrees & constant, F.col("template")).otherwise(F.hex("codes")).alias("template")
-    )
-    kinds = kinds.select("leaf", "codes", F.xxhash64("leaf", "template").alias("template")).checkpoint()
+    wide = line_templates(variants.filter(~F.col("short")), min_texts, min_tokens, agreement)
+    exact = variants.select("leaf", "codes", F.xxhash64("leaf", F.hex("codes")).alias("template"))
+    kinds = exact.unionByName(wide).checkpoint()
     marked = rows.join(kinds, ["leaf", "codes"]).select("doc_id", "text_hash", "line", "short", "template").checkpoint()
     texts = marked.groupBy("template", "short", "text_hash").agg(F.min("doc_id").alias("first"))
     boilerplate = texts.groupBy("template", "short").agg(F.count("*").alias("texts"), F.min("first").alias("first"))

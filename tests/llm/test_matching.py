@@ -189,6 +189,14 @@ def test_short_recurring_lines_are_cut(spark):
     assert [r["cut_lines"] for r in rows] == [[]] + [[1]] * 39 + [[]] * 12
 
 
+def test_kinds_of_boilerplate_that_begin_alike_are_cut(spark):
+    # Made-up boilerplate: three kinds with the same length and first words, each with a varying name.
+    kinds = ["sign up now {} to read our daily letter", "sign up now {} and win some great prizes", "sign up now {} for free tickets every week"]
+    texts = [f"{prose(i, 20)}\n{kinds[i % 3].format(f'{prose(i, 1)}x')}\n{prose(i + 100, 20)}" for i in range(60)]
+    rows = line_templates.without_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["cut_lines"] for r in rows] == [[]] * 3 + [[1]] * 57
+
+
 def test_license_labels(spark):
     texts = [
         "Released under the MIT License.",
