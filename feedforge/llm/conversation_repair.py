@@ -264,4 +264,5 @@ def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     found = found.withColumnRenamed("conv_id", "of")
     ids = conversations.select("conv_id").distinct()
     joined = ids.join(found, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
-    return joined.fillna(0).fillna({"audit": "", "repaired_sha256": sha256().hexdigest()})
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return joined.fillna(0, counts).fillna({"audit": "", "repaired_sha256": sha256().hexdigest()})
