@@ -7,6 +7,10 @@ variable fields as well; a leaf has as many templates as it has kinds of lines.
 found in at least ``min_texts`` different texts are boilerplate: the document with the
 smallest doc_id keeps its lines, all others lose them.
 
+Prose repeats its common words in the same places by chance, and the more so the larger the corpus. A
+template with variable words therefore has to keep ``CONSTANT_PART`` of a line, and to
+account for ``LEAF_PART`` of the lines of its leaf, however many these are.
+
 Exact copies of a text count once, so copying a document does not make its prose boilerplate.
 Lines of fewer than ``min_tokens`` constant tokens have no varying fields but numbers, and must stand in
 ``SHORT_FACTOR`` times as many texts, as short prose recurs by chance. Lines without a constant
@@ -21,27 +25,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge._shipping import ship_by_value
-from feedforge.llm.bytetext import SpanHasher, blocks, byte_class, spans
+from feedforge.llm.bytetext import SpanHasher, blocks, byte_class, powers, spans
 from feedforge.llm.common import read_documents
 from feedforge.session import ensure_checkpoint_dir
 
 ship_by_value(__name__)
 
 SHORT_FACTOR = 3
-LINES = "array<struct<line: int, leaf: bigint, short: boolean, codes: binary>>"
+CONSTANT_PART = 0.75
+LEAF_PART = 0.1
+CODE = 4  # bytes that tell a token from the others at its place
+LINES = "array<struct<line: int, leaf: bigint, whole: bigint, short: boolean, codes: binary>>"
 
 
 def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
     """The lines of each text with a constant token; ``short`` ones have fewer than ``min_tokens``.
 
-    ``leaf`` hashes the token count and the first ``depth`` tokens; ``codes`` has two bytes for
-    each token, zero for a variable field.
+    ``leaf`` hashes the token count and the first ``depth`` tokens, ``whole`` all tokens; ``codes`` has
+    ``CODE`` bytes for each token, zero for a variable field.
     """
 
     def run(texts):
         import pyarrow as pa
 
-        out, kept_at, leaves, few, codes = np.zeros(len(texts) + 1, np.int64), [], [], [], []
+        out, kept_at, leaves, wholes, few, codes = np.zeros(len(texts) + 1, np.int64), [], [], [], [], []
         for block in blocks(texts):
             data = block.data
             starts, ends = spans(byte_class(outside="\t\n\r ")[data])
@@ -65,13 +72,15 @@ def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
             out[1 + block.first : 1 + block.first + len(block.starts)] = np.bincount(own, minlength=len(block.starts))
             kept_at.append(keep - np.searchsorted(breaks, block.starts[own] - 1))
             leaves.append(leaf.view(np.int64))
-            short = (hashed >> np.uint64(48)).astype("<u2") | fixed.astype("<u2")
-            raw = short.tobytes()
-            codes += [raw[2 * a : 2 * b] for a, b in zip(firsts[keep].tolist(), (firsts + counts)[keep].tolist(), strict=True)]
+            place = np.arange(len(hashed)) - np.repeat(firsts, counts)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * powers(len(hashed) + 1)[place])])
+            wholes.append((sums[firsts + counts] - sums[firsts])[keep].view(np.int64))
+            raw = ((hashed >> np.uint64(32)).astype("<u4") | fixed.astype("<u4")).tobytes()
+            codes += [raw[CODE * a : CODE * b] for a, b in zip(firsts[keep].tolist(), (firsts + counts)[keep].tolist(), strict=True)]
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         rows = pa.StructArray.from_arrays(
-            [pa.array(join(kept_at, np.int32)), pa.array(join(leaves, np.int64)), pa.array(join(few, bool)), pa.array(codes, pa.binary())],
-            names=["line", "leaf", "short", "codes"],
+            [*map(pa.array, (join(kept_at, np.int32), join(leaves, np.int64), join(wholes, np.int64), join(few, bool))), pa.array(codes, pa.binary())],
+            names=["line", "leaf", "whole", "short", "codes"],
         )
         return pa.ListArray.from_arrays(pa.array(np.cumsum(out).astype(np.int32)), rows)
 
@@ -79,73 +88,80 @@ def parsed_lines(text: Column, depth: int, min_tokens: int) -> Column:
 
 
 def code_at(codes: Column, position: Column) -> Column:
-    return F.substring(codes, (position * 2 + 1).cast("int"), F.lit(2))
+    return F.substring(codes, (position * CODE + 1).cast("int"), F.lit(CODE))
 
 
-def line_templates(variants: DataFrame, min_texts: int, min_tokens: int, agreement: float) -> DataFrame:
-    """(leaf, codes, template): the templates that a line may follow, from narrow to wide.
+def line_templates(variants: DataFrame, min_texts: int, min_tokens: int) -> DataFrame:
+    """(leaf, whole, template, total): the templates that a line may follow, from narrow to wide.
 
-    ``variants`` has one row (leaf, codes, n) for each distinct line of a leaf. A template keeps a
+    ``variants`` has one row (leaf, whole, codes, n) for each distinct line of a leaf. A template keeps a
     line's tokens that at least so many lines of the leaf have at their place, for every such number.
+    ``total`` counts the lines of the leaf.
     """
     busy = variants.groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     busy = busy.filter((F.col("total") >= min_texts) & (F.col("kinds") > 1)).select("leaf", "total").checkpoint()
     # Stored before the tokens are counted: else the counts would keep the join's partitioning by leaf,
     # and a leaf that most lines reach would be counted by one task.
-    joined = variants.join(busy, "leaf").select("leaf", "total", "n", "codes").checkpoint()
-    places = F.explode(F.sequence(F.lit(0), (F.length("codes") / 2 - 1).cast("int")))
-    tokens = joined.select("leaf", "total", "n", "codes", places.alias("at"))
-    tokens = tokens.withColumn("code", F.hex(code_at(F.col("codes"), F.col("at")))).filter(F.col("code") != "0000")
-    common = tokens.groupBy("leaf", "at", "code").agg(F.sum("n").alias("lines")).filter(F.col("lines") >= min_texts).checkpoint()
-    own = tokens.join(common, ["leaf", "at", "code"]).groupBy("leaf", "total", "codes")
+    joined = variants.join(busy, "leaf").select("leaf", "whole", "total", "n", "codes").checkpoint()
+    length = F.length("codes") / CODE
+    places = F.explode(F.sequence(F.lit(0), (length - 1).cast("int")))
+    tokens = joined.select("leaf", "whole", "total", "n", length.alias("length"), places.alias("at"), code_at(F.col("codes"), F.col("at")).alias("code"))
+    tokens = tokens.withColumn("code", F.hex("code")).filter(F.col("code") != "00" * CODE)
+    common = tokens.groupBy("leaf", "at", "code").agg(F.sum("n").alias("lines"), F.first("total").alias("of"))
+    common = common.filter(F.col("lines") >= F.greatest(F.lit(min_texts), F.col("of") * LEAF_PART)).drop("of").checkpoint()
+    own = tokens.join(common, ["leaf", "at", "code"]).groupBy("leaf", "whole", "total", "length")
     own = own.agg(F.array_sort(F.collect_list(F.struct("at", "code", "lines"))).alias("parts"))
     least = F.explode(F.array_distinct(F.transform("parts", lambda p: p["lines"])))
-    own = own.select("leaf", "total", "codes", "parts", least.alias("least"))
+    own = own.select("leaf", "whole", "total", "length", "parts", least.alias("least"))
     own = own.withColumn("kept", F.filter("parts", lambda p: p["lines"] >= F.col("least")))
-    # Tokens that fewer lines share make a template only if they are half of the line.
-    alike = (F.col("least") >= F.col("total") * agreement) | (F.size("kept") * 4 >= F.length("codes"))
-    own = own.filter((F.size("kept") >= min_tokens) & alike)
-    return own.select("leaf", "codes", F.xxhash64("leaf", "kept").alias("template"))
+    own = own.filter(F.size("kept") >= F.greatest(F.lit(min_tokens), F.col("length") * CONSTANT_PART))
+    return own.select("leaf", "whole", F.xxhash64("leaf", "kept").alias("template"), "total")
 
 
-def recurring_lines(
-    docs: DataFrame, min_texts: int = 10, min_tokens: int = 4, depth: int = 3, agreement: float = 0.5
-) -> DataFrame:
+def recurring_lines(docs: DataFrame, min_texts: int = 10, min_tokens: int = 4, depth: int = 3) -> DataFrame:
     """(doc_id, text_hash, lines): the numbers (from 0) of the boilerplate lines that a document loses."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = parsed_lines(F.col("text"), depth, min_tokens)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("l"))
-    rows = rows.select("doc_id", "text_hash", "l.line", "l.leaf", "l.short", "l.codes").checkpoint()
+    rows = rows.select("doc_id", "text_hash", "l.*").checkpoint()
     # Leaves that fewer lines reach than a template needs are dropped before anything else is counted.
     busy = rows.groupBy("leaf").count().filter(F.col("count") >= min_texts).select("leaf").checkpoint()
     rows = rows.join(busy, "leaf").checkpoint()
     # Stored, so that a leaf with many variants is not tied to one task by the count's partitioning.
-    variants = rows.groupBy("leaf", "short", "codes").agg(F.count("*").alias("n")).checkpoint()
-    wide = line_templates(variants.filter(~F.col("short")), min_texts, min_tokens, agreement)
-    exact = variants.select("leaf", "codes", F.xxhash64("leaf", F.hex("codes")).alias("template"))
+    variants = rows.groupBy("leaf", "whole").agg(F.count("*").alias("n"), F.first("short").alias("short"), F.first("codes").alias("codes")).checkpoint()
+    wide = line_templates(variants.filter(~F.col("short")), min_texts, min_tokens)
+    exact = variants.select("leaf", "whole", F.xxhash64("leaf", "whole").alias("template"), F.lit(0).cast("long").alias("total"))
     kinds = exact.unionByName(wide).checkpoint()
-    marked = rows.join(kinds, ["leaf", "codes"]).select("doc_id", "text_hash", "line", "short", "template").checkpoint()
-    texts = marked.groupBy("template", "short", "text_hash").agg(F.min("doc_id").alias("first"))
-    boilerplate = texts.groupBy("template", "short").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-    boilerplate = boilerplate.filter(F.col("texts") >= F.when(F.col("short"), SHORT_FACTOR * min_texts).otherwise(min_texts)).select("template", "short", "first").checkpoint()
-    lost = marked.join(boilerplate, ["template", "short"]).filter(F.col("doc_id") != F.col("first"))
+    marked = rows.drop("codes").join(kinds, ["leaf", "whole"]).select("doc_id", "text_hash", "line", "short", "template", "total").checkpoint()
+    texts = marked.groupBy("template", "short", "text_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("lines"), F.first("total").alias("total"))
+    boilerplate = texts.groupBy("template", "short").agg(
+        F.count("*").alias("texts"), F.min("first").alias("first"), F.sum("lines").alias("lines"), F.first("total").alias("total")
+    )
+    needed = F.when(F.col("short"), SHORT_FACTOR * min_texts).otherwise(min_texts)
+    boilerplate = boilerplate.filter((F.col("texts") >= needed) & (F.col("lines") >= F.col("total") * LEAF_PART)).select("template", "short", "first").checkpoint()
+    lost = marked.join(boilerplate, ["template", "short"]).filter(~F.col("doc_id").eqNullSafe(F.col("first")))
     return lost.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
+def cut_recurring_lines(docs: DataFrame, min_texts: int = 10, min_tokens: int = 4) -> DataFrame:
+    """(row, cut_lines): each row of ``docs`` as a struct whose ``text`` has lost its boilerplate lines, and their numbers.
+
+    All rows stay, and columns of any name.
+    """
+    lost = recurring_lines(docs, min_texts, min_tokens).select(F.struct("doc_id", "text_hash").alias("lost_key"), "lines")
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    joined = rows.join(lost, F.col("key").eqNullSafe(F.col("lost_key")), "left")
+    kept = F.filter(F.split(F.col("row")["text"], "\n"), lambda line, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), F.col("row")["text"]).otherwise(F.array_join(kept, "\n"))
+    return joined.select(F.col("row").withField("text", text).alias("row"), F.coalesce("lines", F.array().cast("array<int>")).alias("cut_lines"))
+
+
 def without_recurring_lines(docs: DataFrame, min_texts: int = 10, min_tokens: int = 4) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and the numbers of the cut lines in ``cut_lines``.
 
-    All rows and other columns stay; a column named ``cut_lines`` is replaced.
+    A column named ``cut_lines`` is replaced.
     """
-    docs = docs.drop("cut_lines")
-    lost = recurring_lines(docs, min_texts, min_tokens).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text"), F.col("lines").alias("_lines")
-    )
-    joined = docs.join(lost, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.coalesce("_lines", F.array().cast("array<int>")).alias("cut_lines"))
+    return cut_recurring_lines(docs.drop("cut_lines"), min_texts, min_tokens).select("row.*", "cut_lines")
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

@@ -197,6 +197,63 @@ def test_kinds_of_boilerplate_that_begin_alike_are_cut(spark):
     assert [r["cut_lines"] for r in rows] == [[]] * 3 + [[1]] * 57
 
 
+def test_prose_that_begins_alike_stays(spark):
+    # Made-up prose: equal first words and a common word at the same place, the rest differs.
+    word = lambda i: prose(i, 1) + "x"
+    texts = [f"it was a {word(4 * i)} {word(4 * i + 1)} of {word(4 * i + 2)} {word(4 * i + 3)}" for i in range(300)]
+    rows = line_templates.without_recurring_lines(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts))
+
+
+def test_lines_with_a_word_of_their_own_stay(spark):
+    word = F.concat(*[F.char(97 + F.floor(F.col("id") / 26**k) % 26) for k in range(4)])
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("the old town "), word).alias("text"))
+    assert line_templates.without_recurring_lines(docs).filter(F.size("cut_lines") > 0).count() == 0
+
+
+def plain_recurring_lines(texts):
+    """Line numbers that each document loses, from templates of every set of common tokens."""
+    lines = []
+    for i, text in enumerate(texts):
+        for k, line in enumerate((text or "").split("\n")):
+            tokens = tuple(None if re.search("[0-9]", t) else t for t in re.findall("[^\t\n\r ]+", line))
+            if any(tokens):
+                lines.append((i, k, tokens))
+    leaves = {}
+    for line in lines:
+        leaves.setdefault((len(line[2]), line[2][:3]), []).append(line)
+    lost = {}
+    for leaf in leaves.values():
+        long = [t for _, _, t in leaf if sum(x is not None for x in t) >= 4]
+        count = Counter((at, x) for t in long for at, x in enumerate(t) if x)
+        kinds = {}
+        for i, k, tokens in leaf:
+            kinds.setdefault(tokens, []).append((i, k))
+            if tokens in long:
+                common = {(at, x): count[at, x] for at, x in enumerate(tokens) if x and count[at, x] >= max(10, len(long) / 10)}
+                for least in set(common.values()):
+                    kept = frozenset(part for part, n in common.items() if n >= least)
+                    if len(kept) >= max(4, 0.75 * len(tokens)) and len(set(long)) > 1:
+                        kinds.setdefault(kept, []).append((i, k))
+        for kind, places in kinds.items():
+            wide, owners = isinstance(kind, frozenset), {texts[i] for i, _ in places}
+            needed = 10 if wide or sum(x is not None for x in kind) >= 4 else 30
+            if len(owners) >= needed and (not wide or len(places) >= len(long) / 10):
+                for i, k in places:
+                    if i != min(places)[0]:
+                        lost.setdefault(i, set()).add(k)
+    return [sorted(lost.get(i, ())) for i in range(len(texts))]
+
+
+def test_recurring_lines_match_a_plain_version(spark):
+    rng = random.Random(5)
+    words = "sun moon star sky".split()
+    line = lambda: " ".join(["to", "the", rng.choice(words[:2]), *rng.choices([*words, "7"], [9, 3, 1, 1, 1], k=rng.randint(0, 4))])
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 4))) for _ in range(400)]
+    rows = line_templates.without_recurring_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["cut_lines"] for r in rows] == plain_recurring_lines(texts)
+
+
 def test_license_labels(spark):
     texts = [
         "Released under the MIT License.",
