@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedforge._shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus table: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def kept_in_worker(key: str, make: Callable[[], object]) -> object:
+    """What ``make`` returned for ``key`` in an earlier task of this Python process, or now.
+
+    The modules of this package come anew with each task, so the value is kept in a module of its own.
+    """
+    kept = vars(sys.modules.setdefault("_kept_in_worker", ModuleType("_kept_in_worker")))
+    return kept[key] if key in kept else kept.setdefault(key, make())
+
+
 def with_struct(df: DataFrame, value: Column, names: dict[str, str]) -> DataFrame:
     """Add fields of the struct ``value`` as columns (``names``: field to column).
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedforge._shipping import ship_by_value
 from feedforge.llm.bytetext import ALPHANUMERIC, SpanHasher, blocks, byte_class, lower_ascii, spans
-from feedforge.llm.common import read_documents
+from feedforge.llm.common import kept_in_worker, read_documents
 
 ship_by_value(__name__)
 
@@ -154,7 +154,8 @@ def pack(
         import pyarrow as pa
         from pyspark import TaskContext
 
-        tokenizer = WordTokenizer.from_text(tokenizer_text)
+        # Words learned by earlier tasks of the process are known at once.
+        tokenizer = kept_in_worker(tokenizer_text, lambda: WordTokenizer.from_text(tokenizer_text))
         sequence = TaskContext.get().partitionId() << 40
         held: list[tuple[object, np.ndarray]] = []
         tokens = 0
