@@ -20,6 +20,7 @@ from feedforge.functions.text import nullify_sentinels, strip_ws
 from feedforge.functions.times import LOCAL_ZONE, to_local_time
 from feedforge.operators.graph import connected_components
 from feedforge.operators.identity import contact_pairs, one_hop_membership, resolve_pairs, resolve_records
+from feedforge.operators.identity_store import add_records, id_history
 from feedforge.operators.quality import require_unique_not_null
 from feedforge.operators.survivorship import SurvivorshipRules, survive
 from feedforge.operators.windows import running_rank
@@ -355,6 +356,24 @@ def identity_rekey_map(
     return read_published(spark, table)
 
 
+def incremental_identity_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the user records quarter by quarter of their creation into stored identities; return every record's id history.
+
+    Each load reads its own quarter and the stored identities. Records without a creation time come with the first one.
+    Calling it again with the same ``out_dir`` adds only records that are not stored yet.
+    """
+    folder = out_dir or new_run_dir(spark, "incremental_identity_load")
+    quarter = F.to_date(F.date_trunc("quarter", F.col("created_at")))
+    arrived = contact_records(spark, root).select("user_key", "source_system", "email", "phone_number", quarter.alias("quarter"))
+    publish(arrived, f"{folder}/arrived", partition_by=("quarter",))
+    arrived = read_published(spark, f"{folder}/arrived")
+    quarters = sorted(row[0] for row in arrived.select("quarter").distinct().collect() if row[0]) or [DEFAULT_AS_OF]
+    for since in quarters:
+        new = F.col("quarter") == F.lit(since)
+        add_records(spark, f"{folder}/identities", arrived.filter(new | F.col("quarter").isNull() if since == quarters[0] else new), since)
+    return id_history(spark, f"{folder}/identities")
+
+
 def user_survivorship(spark: SparkSession, root: str) -> DataFrame:
     """Surviving contact, status and lifetime values per resolved person."""
     return survivors(resolved_members(contact_records(spark, root)))

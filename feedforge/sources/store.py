@@ -20,7 +20,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _version_name() -> str:
+def version_name() -> str:
     """``v=<nanoseconds since the epoch, fixed width>-<random>``: names sort by write time."""
     return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -31,7 +31,7 @@ def publish(
     partition_by: tuple[str, ...] = (),
 ) -> str:
     """Write ``df`` as a new committed version of the table; return the version folder."""
-    target = f"{table_path.rstrip('/')}/{_version_name()}"
+    target = f"{table_path.rstrip('/')}/{version_name()}"
     writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
