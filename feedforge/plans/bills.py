@@ -63,6 +63,8 @@ def _as_long(c: Column, t: T.DataType) -> Column:
         return digits_to_long(c)
     if isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return c.cast("bigint")
+    if isinstance(t, T.DecimalType) and t.scale == 0:
+        return c.try_cast("bigint")
     return F.lit(None).cast("bigint")
 
 

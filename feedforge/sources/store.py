@@ -39,6 +39,16 @@ def publish(
     return target
 
 
+def publish_together(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
+    """Write small ``tables`` as subfolders of one new version; readers see all of them or none."""
+    target = f"{path.rstrip('/')}/{version_name()}"
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{target}/{name}")
+    fs, marker = _fs(spark, f"{target}/_SUCCESS")
+    fs.create(marker, False).close()
+    return target
+
+
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """Newest committed version folder of a table, or None."""
     fs, jpath = _fs(spark, table_path)
