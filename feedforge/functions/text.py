@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -41,6 +43,29 @@ def ascii_digits(c: Column) -> Column:
     return F.translate(c, ARABIC_INDIC_DIGITS, ASCII_FOR_ARABIC_INDIC)
 
 
+@cache
+def accented_letters() -> tuple[str, str]:
+    """Letters that decompose into one letter and combining marks, and those letters, for every script."""
+    marked, plain = [], []
+    for code in range(sys.maxunicode + 1):
+        if unicodedata.decomposition(chr(code))[:1] not in ("", "<"):
+            base = [c for c in unicodedata.normalize("NFD", chr(code)) if not unicodedata.category(c).startswith("M")]
+            if len(base) == 1:
+                marked.append(chr(code))
+                plain += base
+    return "".join(marked), "".join(plain)
+
+
+def spelling_key(name: Column) -> Column:
+    """Equal for names that differ at most in case, accents and white space at either end.
+
+    Hangul syllables are compared as they are written.
+    """
+    plain = F.regexp_replace(F.translate(name, *accented_letters()), r"\p{M}+", "")
+    # Upper case first: some letters have several lower-case forms.
+    return strip_ws(F.lower(F.upper(plain)))
+
+
 def _nfkc_value(v):
     return unicodedata.normalize("NFKC", v) if isinstance(v, str) else v
 

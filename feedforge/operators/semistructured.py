@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.functions.json import DEAD_LETTER_MESSAGE, dead_letter_type, strict_parse
@@ -74,8 +74,7 @@ def key_registry(docs: DataFrame, known_leaves: list[str], doc_col: str = "_doc"
     paths that never occur still get a row. ``missing_count`` is reported for known leaves.
     """
     spark = docs.sparkSession
-    # Every document also counts under the root path, which yields the document total.
-    paths = F.concat(F.array(F.lit("$")), F.array_distinct(object_paths(F.col(doc_col), max_depth)))
+    paths = F.array_distinct(object_paths(F.col(doc_col), max_depth))
     seen = docs.select(F.explode(paths).alias("path")).groupBy("path").agg(F.count("*").alias("doc_count"))
     parents = set()
     for leaf in known_leaves:
@@ -86,10 +85,10 @@ def key_registry(docs: DataFrame, known_leaves: list[str], doc_col: str = "_doc"
         [(p, True) for p in known_leaves] + [(p, False) for p in sorted(parents - set(known_leaves))],
         "path string, is_leaf boolean",
     )
-    # The registry has one row per distinct path, so the total is spread over it by a window.
-    total = F.max(F.when(F.col("path") == "$", F.col("doc_count"))).over(Window.partitionBy())
+    # One row, so that the paths stay spread over tasks however many there are.
+    total = docs.agg(F.count("*")).scalar()
     registry = seen.join(F.broadcast(known), "path", "full").withColumn("_n", total)
-    return registry.filter(F.col("path") != "$").select(
+    return registry.select(
         "path",
         F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count"),
         F.col("is_leaf").isNotNull().alias("known"),

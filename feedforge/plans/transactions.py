@@ -22,9 +22,10 @@ from feedforge.functions.json import (
     json_text,
     json_true,
 )
-from feedforge.functions.text import nfkc, strip_ws
+from feedforge.functions.text import nfkc, spelling_key, strip_ws
 from feedforge.functions.times import LOCAL_ZONE, whole_units_between
 from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule, checks_table, quality_report, raise_on_errors
+from feedforge.operators.renames import propose_renames
 from feedforge.operators.semistructured import JsonField, dead_letters, flatten, key_registry, parse_column
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
@@ -414,6 +415,30 @@ def json_key_registry(spark: SparkSession, root: str) -> DataFrame:
     return key_registry(parsed, WHITELISTED_PATHS)
 
 
+def renamed_key_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Unknown JSON keys whose values show that they are renamed whitelisted ones."""
+    parsed = parsed_rows(raw_transactions(spark, root).distinct()).filter(F.col("is_valid_json"))
+    return propose_renames(parsed, WHITELISTED_PATHS)
+
+
+def recovered_merchant_ids(fact: DataFrame) -> DataFrame:
+    """Merchants of the fact rows without a merchant id, found by the names that known merchants use."""
+    named = fact.withColumn("spelling", spelling_key(F.col("merchant_name"))).filter(strip_ws(F.col("merchant_name")) != "")
+    known = named.filter(F.col("merchant_id").isNotNull()).select("spelling", "merchant_id").distinct()
+    known = known.groupBy("spelling").agg(F.count("*").alias("found"), F.min("merchant_id").alias("only_id"))
+    # Stored first, so that Spark can split a name that many rows carry.
+    lost = named.filter(F.col("merchant_id").isNull()).join(cut_lineage(known), "spelling", "left")
+    return lost.select(
+        "transaction_id", "merchant_name", F.coalesce("found", F.lit(0)).cast("bigint").alias("candidate_count"),
+        F.when(F.col("found") == 1, F.col("only_id")).alias("recovered_merchant_id"), "transaction_amount",
+    )
+
+
+def recover_merchant_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The merchant of every transaction that names one without its id."""
+    return recovered_merchant_ids(cut_lineage(fact_transactions(spark, root)))
+
+
 def json_alias_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Merchant id from the canonical path, else from a renamed key."""
     parsed = parsed_rows(raw_transactions(spark, root)).filter(F.col("is_valid_json"))
