@@ -116,6 +116,25 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
     return out.withColumn("status", _status(F.col("failures"), F.col("severity")))
 
 
+def row_rules(table: str, rules: list[Rule]) -> list[Rule]:
+    """The rules of a table that look at one row at a time."""
+    return [r for r in rules if r.table == table and _row_level(r)]
+
+
+def observed_failures(rules: list[Rule]) -> list[Column]:
+    """Failure counts of row rules, named by rule id, to observe while a table is written."""
+    return [F.count_if(_row_failure(r)).alias(r.rule_id) for r in rules]
+
+
+def report_with_observed(tables: dict[str, DataFrame], rules: list[Rule], observed: dict[str, int]) -> DataFrame:
+    """``quality_report`` that takes the failures of row rules from ``observed`` instead of scanning the tables."""
+    spark = next(iter(tables.values())).sparkSession
+    seen = [(r.table, r.column, r.name or r.test, observed[r.rule_id], r.severity) for r in rules if _row_level(r)]
+    known = spark.createDataFrame(seen, "table_name string, column_name string, test string, failures long, severity string")
+    known = known.withColumn("status", _status(F.col("failures"), F.col("severity")))
+    return known.unionByName(quality_report(tables, [r for r in rules if not _row_level(r)]))
+
+
 def failing_rows(tables: dict[str, DataFrame], rules: list[Rule], keys: dict[str, str]) -> DataFrame:
     """(rule_id, failing_key, n): one row per failing row, or per failing distinct value.
 

@@ -3,25 +3,72 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.operators.quality import failing_rows, quality_report, raise_on_errors
-from feedforge.plans import bills, quality, services, transactions, users
-from feedforge.session import new_run_dir
-from feedforge.sources.store import publish, read_published
-
-STORED_TABLES = (
-    "dim_unified_users",
-    "fct_user_services",
-    "fct_bills",
-    "bill_rejects",
-    "fct_transactions",
-    "transaction_dead_letters",
-    "quality_report",
+from feedforge.operators.quality import (
+    ERROR,
+    WARN,
+    Rule,
+    failing_rows,
+    observed_failures,
+    raise_on_errors,
+    report_with_observed,
+    row_rules,
 )
+from feedforge.operators.semistructured import dead_letters
+from feedforge.plans import bills, quality, services, transactions, users
+from feedforge.session import cut_lineage, new_run_dir
+from feedforge.sources.store import publish, read_published, release, stage
+
+# Marts that refer to another mart can't be published without it.
+REFERS_TO = {"fct_user_services": "dim_unified_users"}
+VERDICT = "table_name string, row_count bigint, failed_errors bigint, failed_warnings bigint, is_published boolean"
+
+
+def publish_checked(
+    spark: SparkSession,
+    frames: dict[str, DataFrame],
+    rules: list[Rule],
+    out_dir: str,
+    as_of: dt.date | None,
+    loaded_at: dt.datetime,
+    together: bool = False,
+) -> DataFrame:
+    """Store the marts ``frames``, judge them by ``rules``, and let readers see those without errors.
+
+    Rules on single rows are counted while a mart is written, the others on the stored rows. Failing rows and the
+    report are published in any case. A mart with an error, or that refers to one, stays unseen, and readers
+    keep its previous version; with ``together`` one error holds all of them back.
+    Returns one row per mart as in ``VERDICT``.
+    """
+    stamped = lambda df: df.withColumns({"_loaded_at": F.lit(loaded_at), "_as_of": F.lit(as_of).cast("date")})
+    versions, stored, observed, rows = {}, {}, {}, {}
+    for name, frame in frames.items():
+        seen, months = Observation(), ()
+        if name == "fct_bills":
+            # Each task writes one or two month folders, and every month is spread over as many tasks as it needs.
+            months = ("payment_year", "payment_month")
+            frame = frame.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *months, "bill_id")
+        counted = frame.observe(seen, F.count("*").alias("rows"), *observed_failures(row_rules(name, rules)))
+        versions[name] = stage(stamped(counted), f"{out_dir}/{name}", months)
+        stored[name] = spark.read.schema(frame.schema).parquet(versions[name])
+        counts = seen.get
+        rows[name] = counts.pop("rows")
+        observed |= counts
+    publish(stamped(report_with_observed(stored, rules, observed)), f"{out_dir}/quality_report")
+    quality.store_failures(stamped(failing_rows(stored, rules, quality.MART_KEYS)), f"{out_dir}/test_failures")
+    found = Counter((r["table_name"], r["status"]) for r in read_published(spark, f"{out_dir}/quality_report").collect())
+    broken = {name for name in frames if found[name, ERROR]}
+    held = set(frames) if broken and together else broken | {name for name, parent in REFERS_TO.items() if parent in broken}
+    for name, version in versions.items():
+        if name not in held:
+            release(spark, version)
+    verdicts = [(name, rows[name], found[name, ERROR], found[name, WARN], name not in held) for name in frames]
+    return spark.createDataFrame(verdicts, VERDICT)
 
 
 def build_marts(
@@ -34,38 +81,32 @@ def build_marts(
     """Rebuild all marts with one ``as_of`` and load time; return (table_name, row_count).
 
     Each table is published as a new committed version, so readers never see a partial
-    table. Failing rows of every rule are stored before the run fails on an
-    error-severity rule.
+    table. If an error-severity rule fails, the run fails after storing the failing rows, and
+    readers keep the previous marts.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    members = users.members_of(spark, root)
-    dim = users.build_unified_users(spark, root, f"{out_dir}/dim_unified_users", as_of, loaded_at, members)
-    svc = services.build_user_services(spark, root, f"{out_dir}/fct_user_services", dim, as_of, loaded_at, members)
-    fact_bills, _ = bills.build_bills(spark, root, out_dir, as_of, loaded_at, enforce=False)
-    fact_txns = transactions.build_transactions(spark, root, out_dir, as_of, loaded_at, enforce=False)
-    frames = {
-        "dim_unified_users": dim,
-        "fct_user_services": svc,
-        "fct_bills": fact_bills,
-        "fct_transactions": fact_txns,
-    }
-    rules = quality.mart_rules()
-    report = quality_report(frames, rules).withColumn("_loaded_at", F.lit(loaded_at)).withColumn(
-        "_as_of", F.lit(as_of)
-    )
-    publish(report, f"{out_dir}/quality_report")
-    failures = failing_rows(frames, rules, quality.MART_KEYS)
-    quality.store_failures(failures, f"{out_dir}/test_failures")
+    parsed = cut_lineage(transactions.parsed_rows(transactions.raw_transactions(spark, root).distinct()))
+    frames = quality.mart_frames(spark, root, as_of, parsed)
+    verdicts = publish_checked(spark, frames, quality.mart_rules(), out_dir, as_of, loaded_at, together=True)
     raise_on_errors(read_published(spark, f"{out_dir}/quality_report"))
-    counts = None
-    for name in STORED_TABLES:
-        part = read_published(spark, f"{out_dir}/{name}").agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    rejects = bills.reject_rows(bills.raw_bills(spark, root)).withColumn("_loaded_at", F.lit(loaded_at))
+    publish(rejects.withColumn("_as_of", F.lit(as_of)), f"{out_dir}/bill_rejects")
+    letters = dead_letters(parsed, "transaction_data").select(*transactions.DEAD_LETTER_COLUMNS)
+    publish(letters.withColumns({"_detected_at": F.lit(loaded_at), "_as_of": F.lit(as_of)}), f"{out_dir}/transaction_dead_letters")
+    counts = verdicts.select("table_name", "row_count")
+    for name in ("bill_rejects", "transaction_dead_letters", "quality_report"):
+        part = read_published(spark, f"{out_dir}/{name}").agg(F.count("*").alias("row_count"))
+        counts = counts.unionByName(part.withColumn("table_name", F.lit(name)))
     return counts
 
 
+def publish_checked_marts(spark: SparkSession, root: str, out_dir: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Build the four marts and publish those that fulfil their quality rules; return the verdict on each."""
+    base = out_dir or new_run_dir(spark, "publish_checked_marts")
+    frames = quality.mart_frames(spark, root, as_of)
+    return publish_checked(spark, frames, quality.mart_rules(), base, as_of, dt.datetime.now(dt.timezone.utc))
+
+
 def refresh_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the marts once, then refresh every report from the stored marts.
 

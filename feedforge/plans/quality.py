@@ -66,15 +66,23 @@ def mart_rules() -> list[Rule]:
     ]
 
 
-def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    # Only equal rows are dropped here, so that the uniqueness rule sees repeated ids.
-    staged_txns = transactions.stage_transaction_rows(transactions.raw_transactions(spark, root).distinct())
+def mart_frames(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, parsed: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The four marts from the raw feeds, each with its own default ``as_of`` unless one is given.
+
+    ``parsed`` may hold the distinct transactions with their parsed documents.
+    """
+    dated = {"as_of": as_of} if as_of else {}
+    if parsed is None:
+        # Only equal rows are dropped here, so that the uniqueness rule sees repeated ids.
+        parsed = transactions.parsed_rows(transactions.raw_transactions(spark, root).distinct())
     members = users.members_of(spark, root)
     return {
-        "dim_unified_users": users.unified_users(spark, root, members=members),
-        "fct_user_services": services.user_service_facts(spark, root, members=members),
+        "dim_unified_users": users.unified_users(spark, root, members=members, **dated),
+        "fct_user_services": services.user_service_facts(spark, root, members=members, **dated),
         "fct_bills": bills.fact_bills(spark, root),
-        "fct_transactions": transactions.transactions_fact(staged_txns),
+        "fct_transactions": transactions.transactions_fact(transactions.staged_from_parsed(parsed), **dated),
     }
 
 
@@ -179,9 +187,11 @@ def materialized_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: cut_lineage(df) for name, df in mart_frames(spark, root).items()}
 
 
-def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the declared rule set over the four marts."""
-    return quality_report(materialized_marts(spark, root), mart_rules())
+def quality_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the declared rule set over the four marts and store the failing rows of every rule."""
+    marts = materialized_marts(spark, root)
+    store_failures(failing_rows(marts, mart_rules(), MART_KEYS), f"{out_dir or new_run_dir(spark, 'quality_report')}/test_failures")
+    return quality_report(marts, mart_rules())
 
 
 def store_failures(failures: DataFrame, path: str) -> None:

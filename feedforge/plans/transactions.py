@@ -24,12 +24,12 @@ from feedforge.functions.json import (
 )
 from feedforge.functions.text import nfkc, spelling_key, strip_ws
 from feedforge.functions.times import LOCAL_ZONE, whole_units_between
-from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule, checks_table, quality_report, raise_on_errors
+from feedforge.operators.quality import ACCEPTED_VALUES, EXPRESSION, NOT_NULL, UNIQUE, WARN, Rule, checks_table, quality_report, raise_on_errors
 from feedforge.operators.renames import propose_renames
 from feedforge.operators.semistructured import JsonField, dead_letters, flatten, key_registry, parse_column
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
-from feedforge.sources.store import publish, read_published
+from feedforge.sources.store import publish, read_published, release, stage
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
 
@@ -217,9 +217,12 @@ def fct_transactions(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 
 def transaction_dead_letters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Dead-letter table of transactions with missing or malformed JSON."""
+    """Dead-letter table of transactions with missing or malformed JSON; published once its error types are checked."""
     table = f"{out_dir or new_run_dir(spark, 'transaction_dead_letters')}/transaction_dead_letters"
-    publish(dead_letter_rows(raw_transactions(spark, root)).withColumn("_detected_at", F.current_timestamp()), table)
+    version = stage(dead_letter_rows(raw_transactions(spark, root)).withColumn("_detected_at", F.current_timestamp()), table)
+    known_types = Rule("transaction_dead_letters", "error_type", ACCEPTED_VALUES, values=DEAD_LETTER_TYPES)
+    raise_on_errors(quality_report({"transaction_dead_letters": spark.read.parquet(version)}, [known_types]))
+    release(spark, version)
     return read_published(spark, table).select(*DEAD_LETTER_COLUMNS)
 
 

@@ -318,11 +318,12 @@ def identity_pairs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
-    """Transitive identity resolution: one global id per connected component of pairs."""
-    return resolved_members(contact_records(spark, root)).select(
-        "user_key", "source_system", "global_user_id", "component_size"
-    )
+def resolve_identities(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Transitive identity resolution: one global id per connected component of pairs, published per record."""
+    table = f"{out_dir or new_run_dir(spark, 'resolve_identities')}/record_identities"
+    resolved = resolved_members(contact_records(spark, root))
+    publish(resolved.select("user_key", "source_system", "global_user_id", "component_size"), table)
+    return read_published(spark, table)
 
 
 def identity_crosswalk(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,23 @@ def publish(
     partition_by: tuple[str, ...] = (),
 ) -> str:
     """Write ``df`` as a new committed version of the table; return the version folder."""
+    return _write(df, table_path, partition_by, visible=True)
+
+
+def stage(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a version that readers of the table don't see before it is released; return its folder."""
+    return _write(df, table_path, partition_by, visible=False)
+
+
+def release(spark: SparkSession, version: str) -> None:
+    """Let readers see a staged version."""
+    fs, marker = _fs(spark, f"{version}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
+def _write(df: DataFrame, table_path: str, partition_by: tuple[str, ...], visible: bool) -> str:
     target = f"{table_path.rstrip('/')}/{version_name()}"
-    writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(visible).lower())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -44,8 +59,7 @@ def publish_together(spark: SparkSession, tables: dict[str, DataFrame], path: st
     target = f"{path.rstrip('/')}/{version_name()}"
     for name, df in tables.items():
         df.coalesce(1).write.parquet(f"{target}/{name}")
-    fs, marker = _fs(spark, f"{target}/_SUCCESS")
-    fs.create(marker, False).close()
+    release(spark, target)
     return target
 
 
@@ -72,8 +86,3 @@ def read_published(spark: SparkSession, table_path: str, schema=None) -> DataFra
         raise FileNotFoundError(f"no committed version under {table_path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))

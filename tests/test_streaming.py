@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedforge.plans import bills, transactions
 from feedforge.sources.feeds import FEED_SCHEMAS, read_feed
 from feedforge.streaming import bills as bill_streams
+from feedforge.streaming import settlements
 from feedforge.streaming import transactions as txn_streams
 from feedforge.streaming.common import committed_batches, feed_stream, keyed_update_sink, latest_batch_rows, run_until_caught_up
 from tests.bags import bag
@@ -141,3 +142,25 @@ def test_bounded_dedup_state_gives_the_same_rows(spark, sf0001, scratch_dir):
 
     txn_streams.load_transactions(spark, table_stream_path(sf0001, "txn_feed"), out, dedup_allowance="3650 days")
     assert bag(txn_streams.loaded_fact(spark, out)) == bag(transactions.fact_transactions(spark, sf0001))
+
+
+def test_settlements_equal_the_batch_result(spark, odd, scratch_dir):
+    raw = read_feed(spark, odd, "bill_feed")
+    versions = bills.accepted_rows(raw).select("bill_id", "payment_status", "extracted_at").collect()
+    pending = {}
+    for r in versions:
+        if r[1] == "pending":
+            pending[r[0]] = min(r[2], pending.get(r[0], r[2]))
+    want = {}
+    for r in versions:
+        if r[1] == "paid" and r[0] in pending and r[2] >= pending[r[0]]:
+            want[r[0]] = min(r[2], want.get(r[0], r[2]))
+    first, second = raw.randomSplit([0.5, 0.5], seed=5)
+    land_in_parts(first, f"{scratch_dir}/landing", 2)
+    settlements.stream_settlements(spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/out", max_files_per_trigger=1)
+    land_in_parts(second.unionAll(first.limit(50)), f"{scratch_dir}/landing", 2, start=2)
+    settlements.stream_settlements(spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/out")
+    got = settlements.settlements(spark, f"{scratch_dir}/out").collect()
+    assert len(got) == len(want) > 0
+    assert {r[0]: tuple(r)[1:3] for r in got} == {bill: (pending[bill], paid) for bill, paid in want.items()}
+    assert all(r["hours_to_pay"] == (r["paid_at"] - r["pending_at"]).total_seconds() / 3600 for r in got)
