@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Callable
 from types import ModuleType
@@ -19,6 +20,15 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def free_old_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that are stored elsewhere and no longer referred to.
+
+    It does so when the driver's garbage is collected, which might otherwise be long after.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def kept_in_worker(key: str, make: Callable[[], object]) -> object:
     """What ``make`` returned for ``key`` in an earlier task of this Python process, or now.
 

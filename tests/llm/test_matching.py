@@ -155,6 +155,30 @@ def test_a_passage_of_common_phrases_is_found(spark):
     assert {(r["doc_id"], r["other_id"], r["start"], r["end"]) for r in rows} == {(57, 56, 0, 60)}
 
 
+def plain_chain_ends(points):
+    """Score of the best chain that ends at each anchor, from all earlier anchors."""
+    score = {}
+    for x, y in sorted(points):
+        near = [(u, v) for u, v in score if x - passages.MAX_GAP <= u < x and y - passages.MAX_GAP <= v < y]
+        best = max([score[u, v] - passages.GAP_COST * (x - u + y - v) for u, v in near], default=0)
+        score[x, y] = passages.SEED_WORDS + max(best, 0)
+    return score
+
+
+def test_chains_match_a_plain_search():
+    rng = random.Random(8)
+    for size in (5, 30, 120):
+        for _ in range(40):
+            points = {(x := rng.randint(0, 150), max(0, x + rng.choice([0, 0, 3, rng.randint(-60, 60)]))) for _ in range(size)}
+            score = plain_chain_ends(points)
+            found = passages.chains(np.array(sorted(points)))
+            assert {p for chain in found for p in chain} == points
+            for chain in found:
+                steps = zip(chain, chain[1:])
+                total = passages.SEED_WORDS * len(chain) - passages.GAP_COST * sum(x - u + y - v for (u, v), (x, y) in steps)
+                assert total == pytest.approx(score[chain[-1]])
+
+
 def test_edited_test_items_are_found(spark):
     items = [prose(100 + i, 30) for i in range(12)] + ["", None, "12"]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
