@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import gc
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from types import ModuleType
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +20,19 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def free_old_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results that are stored elsewhere and no longer referred to.
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query that is made and stored within this context as soon as it ends.
 
-    It does so when the driver's garbage is collected, which might otherwise be long after.
+    Spark otherwise keeps them until the driver's garbage is collected. A task that still needs them makes them anew.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def kept_in_worker(key: str, make: Callable[[], object]) -> object:
