@@ -56,11 +56,22 @@ class WordTokenizer:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # word hashes in order
         self.ids, self.size = np.zeros(1 << 16, np.uint32), 0
-        self.cuts = [0]
-
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        self.cuts = np.zeros(1, np.int64)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of known words, -1 for others."""
+        if not len(self.known):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, self.number[at], -1)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        known = np.concatenate([self.known, hashes])
+        number = np.concatenate([self.number, np.arange(len(self.number), len(known))])
+        order = np.argsort(known, kind="stable")
+        self.known, self.number, cuts = known[order], number[order], [self.cuts]
         for at in range(0, len(words), 4096):
             own = words[at : at + 4096]
             ids = np.array(self.encode((b" %c " % MARK).join([*own, b""]).decode()), np.uint32)
@@ -71,10 +82,9 @@ class WordTokenizer:
             while self.size + len(plain) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[self.size : self.size + len(plain)] = plain
-            self.cuts += (self.size + ends - np.arange(len(own))).tolist()
+            cuts.append(self.size + ends - np.arange(len(own)))
             self.size += len(plain)
-            for h in hashes[at : at + 4096]:
-                self.number[h] = len(self.number)
+        self.cuts = np.concatenate(cuts)
 
     def __call__(self, block) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, where each text's ids end)."""
@@ -85,19 +95,18 @@ class WordTokenizer:
         inner = np.flatnonzero(letter[:-1] & ~letter[1:] & solid[1:] & (data[1:] < 128)) + 1
         starts, ends = np.sort(np.concatenate([starts, inner])), np.sort(np.concatenate([ends, inner]))
         hashes, which = np.unique(SpanHasher(data)(starts, ends), return_inverse=True)
-        if len(self.number) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self.forget()
-        keys = hashes.tolist()
-        sample = np.empty(len(keys), np.int64)
+        sample = np.empty(len(hashes), np.int64)
         sample[which] = np.arange(len(which))
         odd = np.unique(block.text_of(np.flatnonzero((data == MARK) | ((data == 60) & (np.roll(data, -1) == 124)))))
-        new = [i for i, h in enumerate(keys) if h not in self.number]
+        new = np.flatnonzero(self.numbers(hashes) < 0).tolist()
         if len(odd):
             new = [i for i in new if MARK not in data[starts[sample[i]] : ends[sample[i]]]]
         raw = data.tobytes()
-        self._learn([keys[i] for i in new], [raw[starts[sample[i]] : ends[sample[i]]] for i in new])
-        known = np.array([self.number.get(h, 0) for h in keys], np.int64)[which]
-        cuts = np.array(self.cuts + [self.cuts[-1]])
+        self._learn(hashes[new], [raw[starts[sample[i]] : ends[sample[i]]] for i in new])
+        known = np.maximum(self.numbers(hashes), 0)[which]
+        cuts = np.append(self.cuts, self.cuts[-1])
         first, length = cuts[known], cuts[known + 1] - cuts[known]
         stops = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.repeat(first - stops[:-1], length) + np.arange(stops[-1])] if len(starts) else self.ids[:0]
