@@ -1,10 +1,9 @@
 """License scan: ordered signature rules over whole texts, in Spark's own functions.
 
-Every license has a name pattern, from which a family of signatures is built: an SPDX tag, a
-grant ("licensed under the ..."), a notice ("... applies"), a bare name, and its address. A
-rule runs only on texts that hold its keyword, and only texts that pass one cheap pattern for
-all keywords are looked at more closely. Where detections overlap, the better priority wins,
-and a detection inside a longer one is dropped.
+The signatures stand in ``license_rules``: machine-readable tags, sentences of the licenses, names,
+addresses, abbreviations and bare families. A rule runs only on texts that hold all its keywords,
+and only texts that hold one of a few common signs are looked at more closely. Where detections
+overlap, the better group wins; within a group, one inside a longer one is dropped.
 
 Three base phrases are also counted word by word. Null and empty texts have no words and no labels.
 """
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm.common import let, read_documents, with_struct
+from feedforge.llm.license_rules import ADDRESSES, GROUPS, TAGS
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
 WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]++"
@@ -27,75 +27,28 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# label: (keyword, SPDX identifier, name, address); '~' stands for a run of spaces and signs, '~?' for one that may be empty.
-LICENSES = {
-    "afl-3": ("academic", r"AFL-3\.0", "academic~free~license", r"opensource\.org/licenses/afl-3"),
-    "agpl-3": ("affero", r"AGPL-3\.0", "(?:gnu~)?affero~general~public~license", r"gnu\.org/licenses/agpl"),
-    "apache-1": ("apache", r"Apache-1\.[01]", "apache~(?:software~)?license~(?:version~|v~?)?1", r"apache\.org/licenses/license-1"),
-    "apache-2": ("apache", r"Apache-2\.0", "apache~(?:software~)?license~(?:version~|v~?)?2", r"apache\.org/licenses/license-2"),
-    "artistic-2": ("artistic", r"Artistic-2\.0", "artistic~license~(?:version~|v~?)?2", r"perlfoundation\.org/artistic"),
-    "bsd-2": ("bsd", "BSD-2-Clause", "(?:2~clause|simplified|freebsd)~bsd~license", r"opensource\.org/licenses/bsd-2"),
-    "bsd-3": ("bsd", "BSD-3-Clause", "(?:3~clause|new|modified|revised)~bsd~license", r"opensource\.org/licenses/bsd-3"),
-    "bsl-1": ("boost", r"BSL-1\.0", "boost~software~license", r"boost\.org/license"),
-    "cc-by": ("cc", r"CC-BY-[1-4]\.0", "cc~by(?!~(?:nc|nd|sa)\\b)", r"creativecommons\.org/licenses/by/"),
-    "cc-by-nc": ("cc", r"CC-BY-NC-[1-4]\.0", "cc~by~nc(?!~(?:nd|sa)\\b)", r"creativecommons\.org/licenses/by-nc/"),
-    "cc-by-nc-nd": ("cc", r"CC-BY-NC-ND-[1-4]\.0", "cc~by~nc~nd", r"creativecommons\.org/licenses/by-nc-nd/"),
-    "cc-by-nc-sa": ("cc", r"CC-BY-NC-SA-[1-4]\.0", "cc~by~nc~sa", r"creativecommons\.org/licenses/by-nc-sa/"),
-    "cc-by-nd": ("cc", r"CC-BY-ND-[1-4]\.0", "cc~by~nd", r"creativecommons\.org/licenses/by-nd/"),
-    "cc-by-sa": ("cc", r"CC-BY-SA-[1-4]\.0", "cc~by~sa", r"creativecommons\.org/licenses/by-sa/"),
-    "cc0": ("cc0", r"CC0-1\.0", "cc0", r"creativecommons\.org/publicdomain/zero"),
-    "cddl-1": ("distribution", r"CDDL-1\.[01]", "common~development~and~distribution~license", r"opensource\.org/licenses/cddl"),
-    "cecill-2": ("cecill", r"CECILL-2\.[01]", "cecill~(?:free~software~)?license", r"cecill\.info/licences"),
-    "cpl-1": ("common", r"CPL-1\.0", "common~public~license", r"opensource\.org/licenses/cpl"),
-    "epl-1": ("eclipse", r"EPL-1\.0", "eclipse~public~license~(?:version~|v~?)?1", r"eclipse\.org/legal/epl-v10"),
-    "epl-2": ("eclipse", r"EPL-2\.0", "eclipse~public~license~(?:version~|v~?)?2", r"eclipse\.org/legal/epl-2"),
-    "eupl-1": ("european", r"EUPL-1\.[012]", "european~union~public~licen[cs]e", r"joinup\.ec\.europa\.eu/.{0,40}eupl"),
-    "gfdl-1": ("documentation", r"GFDL-1\.[123]", "(?:gnu~)?free~documentation~license", r"gnu\.org/licenses/fdl"),
-    "gpl-2": ("general", r"GPL-2\.0", "(?:gnu~)?general~public~license~(?:version~|v~?)?2", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2"),
-    "gpl-3": ("general", r"GPL-3\.0", "(?:gnu~)?general~public~license~(?:version~|v~?)?3", r"gnu\.org/licenses/gpl-3"),
-    "isc": ("isc", "ISC", "isc~license", r"opensource\.org/licenses/isc"),
-    "lgpl-2": ("lesser", r"LGPL-2\.[01]", "(?:gnu~)?(?:lesser|library)~general~public~license~(?:version~|v~?)?2", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2"),
-    "lgpl-3": ("lesser", r"LGPL-3\.0", "(?:gnu~)?lesser~general~public~license~(?:version~|v~?)?3", r"gnu\.org/licenses/lgpl-3"),
-    "mit": ("mit", "MIT", "mit~license", r"opensource\.org/licenses/mit"),
-    "mpl-1": ("mozilla", r"MPL-1\.[01]", "mozilla~public~license~(?:version~|v~?)?1", r"mozilla\.org/mpl/1"),
-    "mpl-2": ("mozilla", r"MPL-2\.0", "mozilla~public~license~(?:version~|v~?)?2", r"mozilla\.org/mpl/2"),
-    "ms-pl": ("microsoft", "MS-PL", "microsoft~public~license", r"opensource\.org/licenses/ms-pl"),
-    "ncsa": ("illinois", "NCSA", "university~of~illinois.{0,20}open~source~license", r"opensource\.org/licenses/ncsa"),
-    "odbl-1": ("database", r"ODbL-1\.0", "open~(?:data~commons~open~)?database~license", r"opendatacommons\.org/licenses/odbl"),
-    "ofl-1": ("font", r"OFL-1\.[01]", "(?:sil~)?open~font~license", r"scripts\.sil\.org/ofl"),
-    "openssl": ("openssl", "OpenSSL", "openssl~license", r"openssl\.org/source/license"),
-    "php-3": ("php", r"PHP-3\.0", "php~license", r"php\.net/license"),
-    "psf-2": ("python", r"PSF-2\.0", "python~software~foundation~license", r"docs\.python\.org/.{0,10}license"),
-    "qpl-1": ("q", r"QPL-1\.0", "q~public~license", r"opensource\.org/licenses/qpl"),
-    "unlicense": ("unlicense", "Unlicense", "(?:the~)?unlicense", r"unlicense\.org"),
-    "upl-1": ("universal", r"UPL-1\.0", "universal~permissive~license", r"opensource\.org/licenses/upl"),
-    "wtfpl": ("want", "WTFPL", "do~what~the~f\\S{1,4}~you~want~to~public~license", r"wtfpl\.net"),
-    "zlib": ("zlib", "Zlib", "zlib(?:~libpng)?~license", r"opensource\.org/licenses/zlib"),
-}
-
-# Signature (NAME, SPDX and URL stand for a license's parts), its priority (0 is best) and how sure it is.
-SIGNATURES = [
-    (r"spdx-license-identifier:\s*SPDX\b", 0, 1.0),
-    (r"\b(?:licen[sc]ed|released|distributed|available|provided|published|shared)~under~(?:the~)?(?:terms~of~(?:the~)?)?NAME\b", 1, 0.95),
-    (r"\bNAME~(?:\S{1,12}~){0,3}(?:applies|shall~apply|governs)\b", 2, 0.9),
-    (r"\b(?:URL)", 3, 0.8),
-    (r"\bNAME\b", 4, 0.6),
-]
+# Every text that some rule matches or that holds a base phrase has one of these signs or the short form, in lower case.
+SIGNS = sorted({keywords.split()[0] for group, _ in GROUPS for _, keywords, *_ in group} - {"cc", "cc0"})
+SHORT_FORM = "cc(?:0|[^a-z0-9]++by)"
 
-# Lower-case signs of which every text that some rule matches has at least one.
-ANY_SIGN = ("licen", "spdx", ".org/", "wtfpl")
-ANY_SHORT_FORM = "cc(?:0|[^a-z0-9]++by)"
+GAP = r"[\s\p{Punct}]+"
+VERSION = rf"(?:{GAP}(?:(?:version|ver|v)[\s\p{{Punct}}]*)?)"
+TAGGED = r"(?<=spdx-license-identifier:[^\n]{0,120})(?<![\w.-])"
 
 
-def rules() -> list[tuple[str, str, str, int, float]]:
-    """(keyword, pattern, label, priority, confidence) of every signature of every license."""
+def rules() -> list[tuple[list[str], str, str, int, float]]:
+    """(keywords, pattern, label, priority, confidence) of every signature, the best priority being 0."""
     out = []
-    for label, (keyword, spdx, name, address) in LICENSES.items():
-        for pattern, priority, confidence in SIGNATURES:
-            pattern = pattern.replace("NAME", f"(?:{name})").replace("SPDX", spdx).replace("URL", address)
-            gate = {0: "spdx", 3: "/"}.get(priority, keyword)
-            pattern = pattern.replace("~?", r"[\s\p{Punct}]*").replace("~", r"[\s\p{Punct}]+")
-            out.append((gate, "(?i)" + pattern, label, priority, confidence))
+    for priority, (group, confidence) in enumerate(GROUPS):
+        before, after = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+        if group is TAGS:
+            before, after = TAGGED, r"(?![\w-]|\.\w)"
+        elif group is ADDRESSES:
+            after = ""
+        for label, keywords, pattern, _ in group:
+            if group is not TAGS and group is not ADDRESSES:
+                pattern = pattern.replace("~?", r"[\s\p{Punct}]*").replace("~", GAP).replace("@", VERSION)
+            out.append((keywords.split(), f"(?is){before}(?:{pattern}){after}", label, priority, confidence))
     return out
 
 
@@ -118,9 +71,9 @@ def places(text: Column, pattern: Column) -> Column:
 
 def detections(text: Column) -> Column:
     """The license detections of a text that survive overlaps: (label, start, end, priority, confidence)."""
-    names = ("keyword", "pattern", "label", "priority", "confidence")
+    names = ("keywords", "pattern", "label", "priority", "confidence")
     table = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, r, strict=True)]) for r in rules()])
-    fired = let(F.lower(text), lambda low: F.filter(table, lambda r: F.contains(low, r["keyword"]) & F.rlike(text, r["pattern"])))
+    fired = let(F.lower(text), lambda low: F.filter(table, lambda r: F.forall(r["keywords"], lambda k: F.contains(low, k)) & F.rlike(text, r["pattern"])))
     found = F.flatten(
         F.transform(
             fired,
@@ -151,8 +104,8 @@ def phrase_starts(words: Column, phrase: str) -> Column:
 def license_scan(text: Column) -> Column:
     """Struct of a text's word count, base phrase places and labels, all labels, score and detections."""
     text = F.coalesce(text, F.lit(""))
-    signs = lambda low: reduce(lambda a, b: a | b, [F.contains(low, F.lit(s)) for s in ANY_SIGN])
-    near = let(F.lower(text), lambda low: signs(low) | F.rlike(low, F.lit(ANY_SHORT_FORM)))
+    signs = lambda low: reduce(lambda a, b: a | b, [F.contains(low, F.lit(s)) for s in SIGNS])
+    near = let(F.lower(text), lambda low: signs(low) | F.rlike(low, F.lit(SHORT_FORM)))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.regexp_extract_all(F.translate(text, upper, upper.lower()), F.lit(WORD), F.lit(0))
     starts = let(words, lambda w: F.array(*[phrase_starts(w, phrase) for phrase in BASE_PHRASES]))
