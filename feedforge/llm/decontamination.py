@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedforge._shipping import ship_by_value
 from feedforge.llm.bytetext import ALPHANUMERIC, GAP, Block, blocks, byte_class, lower_ascii
 from feedforge.llm.common import read_documents
-from feedforge.session import ensure_checkpoint_dir
+from feedforge.session import ensure_checkpoint_dir, new_run_dir
 
 ship_by_value(__name__)
 
@@ -165,9 +165,14 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, chars_per_edit: int =
     """The documents without a passage of any item, with all their columns.
 
     Each text is judged by itself, so rows that share a doc_id, or have none, do not decide for each other.
+    The hashes of texts with a passage are stored as a table, whose size tells Spark whether they can be
+    broadcast; while they can, the documents are not shuffled.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = find_passages(texts, items, chars_per_edit).select(F.col("doc_id").alias("text_hash")).distinct().checkpoint()
+    folder = new_run_dir(spark, "passages")
+    find_passages(texts, items, chars_per_edit).select(F.col("doc_id").alias("text_hash")).distinct().write.parquet(folder + "/texts")
+    found = spark.read.parquet(folder + "/texts")
     return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti")
 
 
