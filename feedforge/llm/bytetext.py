@@ -16,7 +16,7 @@ from feedforge._shipping import ship_by_value
 
 ship_by_value(__name__)
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19  # a worker process keeps what its largest arrays took, about 50 times this
 GAP = 10  # the byte between texts: a line feed, which no word contains
 BASE = 0x9E3779B97F4A7C15
 
