@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from feedforge.plans import bills, quality, services
+from feedforge.plans import bills, quality, receivables, services
 
 TABLES = ["bill_feed", "services_d", "services_e", "service_catalog", "txn_feed", "users_a"]
 
@@ -25,6 +25,7 @@ CASES = [
     ("bills_by_reference", bills.bills_by_reference, bills.BILLS_BY_REFERENCE_SQL),
     ("customer_monthly_billing", bills.customer_monthly_billing, bills.CUSTOMER_MONTHLY_BILLING_SQL),
     ("bill_rejects", bills.bill_rejects, bills.BILL_REJECTS_SQL),
+    ("receivables_aging", receivables.receivables_aging, receivables.RECEIVABLES_AGING_SQL),
     ("stage_catalog", services.stage_catalog, services.STAGED_CATALOG_SQL),
     ("catalog_misses", services.catalog_misses, services.CATALOG_MISSES_SQL),
     ("check_unique", quality.check_unique, quality.REPEATED_KEY_VALUES_SQL),
