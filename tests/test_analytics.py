@@ -6,8 +6,10 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from feedforge.operators.learn import fit_binary_scorer, positive_score
 from feedforge.operators.sketches import distinct_estimate, group_quantiles, heavy_hitters
 from feedforge.plans import analytics, bills, transactions
 from tests.bags import bag
@@ -117,6 +119,15 @@ def test_bill_failure_classifier_holdout_auc(spark, sf001):
     assert auc([r.label for r in rows], scores) >= 0.60
 
 
+def test_a_scorer_works_after_the_session_has_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = spark.createDataFrame([(float(i % 2), float(i), "ab"[i % 3 == 0]) for i in range(60)], "label double, x double, c string")
+    scored = positive_score(fit_binary_scorer(rows, "label", ["x"], ["c"]), rows).collect()
+    assert len(scored) == 60 and all(0 < r["score"] < 1 for r in scored)
+
+
 def test_merchant_category_inference_holdout_accuracy(spark, sf001):
     pred = {r.merchant_id: r.predicted_category for r in analytics.merchant_category_inference(spark, sf001).collect()}
     fact = transactions.fact_transactions(spark, sf001).filter(F.col("merchant_category").isNotNull())
