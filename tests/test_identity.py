@@ -6,10 +6,12 @@ from tests.bags import bag
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedforge.operators import identity
 from feedforge.operators.graph import ComponentsDidNotConverge, connected_components
 from feedforge.operators.identity import one_hop_membership, resolve_pairs
 from feedforge.plans import users
@@ -164,6 +166,22 @@ def test_combine_drops_contactless_and_ranks_freshness(spark, sf0001):
     assert top.filter("count != 1").count() == 0
 
 
+def test_a_widely_shared_phone_is_matched_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(identity, "BLOCK_PAIRS", 10)
+    # made-up records that share one phone
+    rows = [(f"k{i}", f"u{i}@example.com", "966500000000") for i in range(80)] + [("x", None, "966500000001"), ("y", "u1@example.com", None)]
+    records = spark.createDataFrame(rows, "user_key string, email string, phone_number string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = one_hop_membership(records, ["user_key"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(found) == len({(r["user_key"], r["pair_id"]) for r in found}) == 80 * 80 + 1 + 3
+    tasks = Counter(r["task"] for r in found)
+    assert max(tasks.values()) < 80 * 80 * 0.75
+
+
 def test_transitive_versus_one_hop_on_a_chain(spark):
     # made-up records: (e1, p1), (e1, p2), (e2, p2) are one person transitively,
     # but three pair-level users of 2, 3 and 2 records one hop away
