@@ -116,41 +116,38 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
     return out.withColumn("status", _status(F.col("failures"), F.col("severity")))
 
 
-def row_rules(table: str, rules: list[Rule]) -> list[Rule]:
-    """The rules of a table that look at one row at a time."""
-    return [r for r in rules if r.table == table and _row_level(r)]
-
-
-def observed_failures(rules: list[Rule]) -> list[Column]:
-    """Failure counts of row rules, named by rule id, to observe while a table is written."""
-    return [F.count_if(_row_failure(r)).alias(r.rule_id) for r in rules]
-
-
-def report_with_observed(tables: dict[str, DataFrame], rules: list[Rule], observed: dict[str, int]) -> DataFrame:
-    """``quality_report`` that takes the failures of row rules from ``observed`` instead of scanning the tables."""
-    spark = next(iter(tables.values())).sparkSession
-    seen = [(r.table, r.column, r.name or r.test, observed[r.rule_id], r.severity) for r in rules if _row_level(r)]
-    known = spark.createDataFrame(seen, "table_name string, column_name string, test string, failures long, severity string")
-    known = known.withColumn("status", _status(F.col("failures"), F.col("severity")))
-    return known.unionByName(quality_report(tables, [r for r in rules if not _row_level(r)]))
+def report_of_failures(failures: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``quality_report`` from the rows that ``failing_rows`` found, best once they are stored: no table is read again."""
+    declared = [(r.rule_id, r.table, r.column, r.name or r.test, r.severity) for r in rules]
+    declared = failures.sparkSession.createDataFrame(declared, "rule string, table_name string, column_name string, test string, severity string")
+    counts = failures.groupBy("rule_id").agg(F.count("*").alias("n"))
+    report = declared.join(counts, F.col("rule") == F.col("rule_id"), "left").withColumn("failures", F.coalesce("n", F.lit(0).cast("bigint")))
+    return report.withColumn("status", _status(F.col("failures"), F.col("severity"))).select(*REPORT_COLUMNS)
 
 
 def failing_rows(tables: dict[str, DataFrame], rules: list[Rule], keys: dict[str, str]) -> DataFrame:
     """(rule_id, failing_key, n): one row per failing row, or per failing distinct value.
 
     Row rules and relationships report the table's key column (``keys[table]``) as text;
-    value rules report the offending value with the number of rows carrying it.
+    value rules report the offending value with the number of rows carrying it. A table is
+    read once for all its row rules.
     """
     parts = []
+    by_table: dict[str, list[Rule]] = {}
     for r in rules:
+        if _row_level(r):
+            by_table.setdefault(r.table, []).append(r)
+    for table, row_rules in by_table.items():
+        failed = F.array_compact(F.array(*[F.when(_row_failure(r), F.lit(r.rule_id)) for r in row_rules]))
+        key = F.col(keys[table]).cast("string").alias("failing_key")
+        parts.append(tables[table].select(F.explode(failed).alias("rule_id"), key, F.lit(1).cast("bigint").alias("n")))
+    for r in rules:
+        if _row_level(r):
+            continue
         df = tables[r.table]
         c = F.col(r.column)
         rid = F.lit(r.rule_id).alias("rule_id")
-        if _row_level(r):
-            part = df.filter(_row_failure(r)).select(
-                rid, F.col(keys[r.table]).cast("string").alias("failing_key"), F.lit(1).cast("bigint").alias("n")
-            )
-        elif r.test == UNIQUE:
+        if r.test == UNIQUE:
             part = (
                 df.filter(c.isNotNull()).groupBy(c).agg(F.count("*").alias("n")).filter(F.col("n") > 1)
                 .select(rid, c.cast("string").alias("failing_key"), "n")

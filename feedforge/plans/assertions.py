@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.operators.profiling import profile_columns
-from feedforge.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, WARN, Rule, failing_rows, quality_report
+from feedforge.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, WARN, Rule, failing_rows, report_of_failures
 from feedforge.plans import bills, quality, services, transactions, users
 from feedforge.session import cut_lineage, new_run_dir
 from feedforge.sources.feeds import read_feed
@@ -95,8 +95,7 @@ def declared_assertions(spark: SparkSession, root: str, out_dir: str | None = No
     first_feed = {"stage_users": users.stage_feed(read_feed(spark, root, first.table), first)}
     suites = [(tested_tables(spark, root), declared_rules()), (first_feed, [Rule("stage_users", "is_active", NOT_NULL)])]
     failures = reduce(DataFrame.unionByName, [failing_rows(tables, rules, ROW_NAMES) for tables, rules in suites])
-    quality.store_failures(failures, path)
-    return reduce(DataFrame.unionByName, [quality_report(tables, rules) for tables, rules in suites])
+    return report_of_failures(quality.stored_failures(failures, path), [rule for _, rules in suites for rule in rules])
 
 
 def feed_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from feedforge.operators.quality import (
     Rule,
     failing_rows,
     quality_report,
+    report_of_failures,
 )
 from feedforge.plans import bills, services, transactions, users
 from feedforge.session import cut_lineage, new_run_dir
@@ -189,23 +190,22 @@ def materialized_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def quality_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the declared rule set over the four marts and store the failing rows of every rule."""
-    marts = materialized_marts(spark, root)
-    store_failures(failing_rows(marts, mart_rules(), MART_KEYS), f"{out_dir or new_run_dir(spark, 'quality_report')}/test_failures")
-    return quality_report(marts, mart_rules())
+    failures = failing_rows(materialized_marts(spark, root), mart_rules(), MART_KEYS)
+    path = f"{out_dir or new_run_dir(spark, 'quality_report')}/test_failures"
+    return report_of_failures(stored_failures(failures, path), mart_rules())
 
 
-def store_failures(failures: DataFrame, path: str) -> None:
-    """Failing rows partitioned by rule; each run writes a new version over the previous one."""
+def stored_failures(failures: DataFrame, path: str) -> DataFrame:
+    """Failing rows, stored partitioned by rule and read back; each run writes a new version over the previous one."""
     publish(failures, path, partition_by=("rule_id",))
+    return read_published(failures.sparkSession, path, failures.schema)
 
 
 def stored_test_failures(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Failing rows of every rule, stored one folder per rule, read back."""
     path = f"{out_dir or new_run_dir(spark, 'stored_test_failures')}/test_failures"
     failures = failing_rows(materialized_marts(spark, root), mart_rules(), MART_KEYS)
-    store_failures(failures, path)
-    stored = read_published(spark, path, failures.schema)
-    return stored.select("rule_id", "failing_key", "n")
+    return stored_failures(failures, path).select("rule_id", "failing_key", "n")
 
 
 # Expected results in SQL (DuckDB, raw tables as views): repeated key values as stored.

@@ -16,6 +16,7 @@ from feedforge.operators.quality import (
     failing_rows,
     quality_report,
     raise_on_errors,
+    report_of_failures,
     require_unique_not_null,
 )
 
@@ -62,6 +63,17 @@ def test_failing_rows(spark):
     }
 
 
+def test_failing_rows_give_the_report(spark):
+    found = failing_rows(tables(spark), rules(), {"facts": "key"})
+    assert sorted(report_of_failures(found, rules()).collect()) == sorted(quality_report(tables(spark), rules()).collect())
+
+
+def test_row_rules_read_a_table_once(spark, capsys):
+    own = [Rule("facts", c, NOT_NULL) for c in ("key", "key", "key")]
+    failing_rows(tables(spark), own, {"facts": "key"}).explain()
+    assert capsys.readouterr().out.count("Scan ") == 1
+
+
 def test_errors_raise_and_warnings_do_not(spark):
     t = tables(spark)
     try:
