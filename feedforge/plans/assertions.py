@@ -66,8 +66,8 @@ def tested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     members = users.members_of(spark, root)
     survived = cut_lineage(users.survivors(members))
     staged_users = users.stage_user_rows(spark, root).select("user_key")
-    staged_txns = transactions.stage_transactions(spark, root)
-    txn_columns = ["transaction_id", *REQUIRED["stage_transactions"], "currency_code"]
+    accepted = cut_lineage(bills.accepted_rows(bills.raw_bills(spark, root)))
+    staged_txns = cut_lineage(transactions.stage_transactions(spark, root))
     return {
         "bill_feed": bills.raw_bills(spark, root),
         "txn_feed": transactions.raw_transactions(spark, root),
@@ -75,15 +75,15 @@ def tested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "stage_catalog": services.stage_catalog(spark, root),
         "stage_users": staged_users,
         "stage_services": services.stage_services(spark, root),
-        "stage_bills": cut_lineage(bills.accepted_rows(bills.raw_bills(spark, root))),
-        "stage_transactions": cut_lineage(staged_txns.select(*txn_columns)),
+        "stage_bills": accepted,
+        "stage_transactions": staged_txns,
         "transaction_dead_letters": cut_lineage(transactions.dead_letter_rows(transactions.raw_transactions(spark, root))),
         "resolve_identities": members,
         "user_survivorship": survived,
         "dim_unified_users": users.dimension(survived),
         "fct_user_services": services.user_service_facts(spark, root, members=members),
-        "fct_bills": bills.fact_bills(spark, root),
-        "fct_transactions": transactions.fact_transactions(spark, root),
+        "fct_bills": bills.bills_fact(bills.current_bills(accepted)),
+        "fct_transactions": transactions.transactions_fact(staged_txns.dropDuplicates(["transaction_id"])),
     }
 
 
