@@ -82,7 +82,7 @@ def test_repeated_passages(spark):
     texts[17] += " " + " ".join(edited) + " " + prose(50, 30)
     texts += [prose(5, 20), "of " * 200, "of " * 150, *ODD[:-1]]
     rows = passages.repeated_passages(table(spark, texts)).collect()
-    assert {(r["doc_id"], r["other_id"]) for r in rows} == {(11, 3), (17, 3), (32, 31)}
+    assert {(r["doc_id"], r["other_id"]) for r in rows} == {(11, 3), (17, 3), (17, 11), (32, 31)}
     first = next(r for r in rows if r["doc_id"] == 11)
     assert (first["start"], first["end"], first["other_start"], first["similarity"]) == (0, 60, 100, 1.0)
     assert passages.repeated_passages(table(spark, [])).collect() == []
@@ -155,6 +155,29 @@ def test_a_passage_of_common_phrases_is_found(spark):
     assert {(r["doc_id"], r["other_id"], r["start"], r["end"]) for r in rows} == {(57, 56, 0, 60)}
 
 
+@pytest.mark.parametrize("holders", [1, 30])
+def test_an_edited_passage_of_common_phrases_is_found(spark, holders):
+    """No phrase of the passage is first seen in it, and its edits leave no long run in common."""
+    shared = prose(1, 60).split()
+    edited = [f"changed{i}" if i % 10 == 9 else w for i, w in enumerate(shared)]
+    phrases = [" ".join(shared[i : i + 9]) for i in range(0, 60, 10)]
+    texts = [f"{prose(100 + i, 30)} {phrases[i % 6]} {prose(900 + i, 30)}" for i in range(6 * holders)]
+    texts += [f"{prose(2, 40)} {' '.join(shared)}", f"{' '.join(edited)} {prose(3, 40)}"]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    last = len(texts) - 1
+    assert {r["doc_id"] for r in rows} == {last}
+    assert [(r["start"], r["end"], r["other_start"], r["other_end"]) for r in rows if r["other_id"] == last - 1] == [(0, 59, 40, 99)]
+
+
+def test_chains_of_many_pairs_equal_those_of_each():
+    rng = np.random.default_rng(4)
+    pairs = [np.unique(rng.integers(0, 60, (n, 2)) + np.arange(n)[:, None] * rng.integers(0, 20), axis=0) for n in rng.integers(1, 9, 400)]
+    found, counts = passages.chains_of_pairs(np.concatenate(pairs), np.cumsum([0, *map(len, pairs)]))
+    plain = [[c for c in passages.chains(p) if len(c) > 1] for p in pairs]
+    assert counts == [len(own) for own in plain]
+    assert [[tuple(map(int, p)) for p in c] for c in found] == [c for own in plain for c in own]
+
+
 def plain_chain_ends(points):
     """Score of the best chain that ends at each anchor, from all earlier anchors."""
     score = {}
