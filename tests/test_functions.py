@@ -182,3 +182,27 @@ def test_dates_with_a_final_line_break_are_no_dates(spark):
         safe_json_extract(F.lit('{"d": "2024-07-01\\n"}'), "$.d", "DATE"), safe_json_extract(F.lit('{"d": "2024-07-01"}'), "$.d", "DATE")
     ).first()
     assert row[0] is None and str(row[1]) == "2024-07-01"
+
+
+def test_strip_ws_removes_every_unicode_white_space(spark):
+    points = [c for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(c, f"{chr(c)}a b{chr(c)}\n") for c in points], "c int, t string")
+    stripped = {r["c"] for r in df.filter(strip_ws(F.col("t")) == "a b").collect()}
+    assert stripped == {r["c"] for r in df.filter(F.regexp_replace("t", r"(?U)^\s+|\s+$", "") == "a b").collect()}
+    assert {0x20, 0x85, 0xA0, 0x3000} < stripped
+
+
+def test_sentinels_in_any_case(spark):
+    df = spark.createDataFrame([(" NuLl ",), ("0000-00-00",), ("\u3000",), ("nullable",), ("2024-01-01",)], "t string")
+    assert [r[0] for r in df.select(nullify_sentinels(F.col("t"))).collect()] == [None, None, None, "nullable", "2024-01-01"]
+
+
+def test_json_values_that_look_like_containers(spark):
+    text = """{"s": "{not an object", "l": "[1]", "o": {"a": 1}, "a": [1], "n": 1e2, "t": " 7.5 ", "b": true, "d": "true"}"""
+    _, doc = strict_parse(F.lit(text))
+    row = spark.range(1).select(
+        *[json_text(doc, f"$.{k}").alias(k) for k in "sloa"],
+        *[json_number(doc, f"$.{k}").alias(f"{k}_number") for k in "ntbo"],
+        *[json_true(doc, f"$.{k}").alias(f"{k}_true") for k in "bdso"],
+    ).first()
+    assert tuple(row) == ("{not an object", "[1]", None, None, 100.0, 7.5, None, None, True, True, False, False)
