@@ -130,3 +130,10 @@ def test_settlement_delays(spark, scratch_dir):
     got = bills.settlement_delay_by_currency(spark, written_feed(spark, scratch_dir, rows)).collect()
     month = dt.date(2024, 1, 1)
     assert {tuple(r) for r in got} == {("SAR", month, 3, 6.0, 4.0, 12.0), (None, month, 1, 10.0, 10.0, 10.0)}
+
+
+def test_accepted_rows_are_parsed_once(spark, sf0001):
+    """No filter on the validity flag repeats the parsing of the columns that it depends on."""
+    plan = bills.accepted_rows(bills.raw_bills(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
