@@ -38,13 +38,14 @@ def new_rows(spark: SparkSession, root: str, since: dt.datetime | None, until: d
     """Per stored table: the staged rows that arrived in [since, until), their key, and the order of a key's versions."""
     people = users.contact_records(spark, root).filter(arrived(F.col("created_at"), since, until))
     held = services.stage_service_rows(spark, root).filter(arrived(F.col("start_date"), since, until))
-    versions = bills.accepted_rows(bills.raw_bills(spark, root)).select(*bills.CURRENT_BILL_COLUMNS)
+    extracts = bills.raw_bills(spark, root).filter(arrived(instant_to_local(F.col("extracted_at")), since, until))
+    versions = bills.accepted_rows(extracts).select(*bills.CURRENT_BILL_COLUMNS)
     sales = transactions.raw_transactions(spark, root).filter(arrived(F.col("created_at").try_cast("timestamp_ntz"), since, until))
     return {
         # Every distinct record counts for its person, so a record is its own key.
         "user_records": (people.withColumn("record", F.sha2(F.to_json(F.struct("*")), 256)), "record", []),
         "services": (held, "service_key", []),
-        "current_bills": (versions.filter(arrived(instant_to_local(F.col("extracted_at")), since, until)), "bill_id", bills.VERSION_ORDER),
+        "current_bills": (versions, "bill_id", bills.VERSION_ORDER),
         "transactions": (transactions.fact_of(sales), "transaction_id", []),
     }
 
