@@ -81,6 +81,25 @@ def test_hourly_counts_take_late_rows_within_the_allowance(spark, scratch_dir):
     }
 
 
+def test_hourly_counts_parse_documents_once_and_skip_rows_without_time(spark, scratch_dir, capsys):
+    # Made-up sales: one with a time, and others with no document, a damaged one, and one without a readable time.
+    timed = json.dumps({"merchant": {"category": "food"}, "transaction": {"amount": {"value": 2.5}, "timestamp": "2024-03-01T10:05:00"}})
+    documents = [None, "{damaged", json.dumps({"transaction": {"timestamp": "soon"}}), timed, json.dumps({"merchant": {}}), timed]
+    for i, document in enumerate(documents):
+        row = (f"t{i % 5}", "Shop", document, "2024-03-02 00:00:00")
+        spark.createDataFrame([row], FEED_SCHEMAS["txn_feed"]).coalesce(1).write.parquet(f"{scratch_dir}/in/{i}")
+    counts = txn_streams.hourly_counts(feed_stream(spark, f"{scratch_dir}/in/*", "txn_feed", max_files_per_trigger=2))
+    capsys.readouterr()
+    counts.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if " Filter " in line]
+    assert filters and not any("variant" in line.lower() for line in filters)
+    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_update_sink(f"{scratch_dir}/out"))
+    run_until_caught_up(writer, f"{scratch_dir}/checkpoint")
+    rows = latest_batch_rows(spark, f"{scratch_dir}/out", counts.schema, ["window_start", "merchant_category"]).collect()
+    # The last sale has the id of the first, which had no document and so was not counted.
+    assert [tuple(r) for r in rows] == [(dt.datetime(2024, 3, 1, 13), "food", 2, 5.0)]
+
+
 def test_transaction_stream_load_equals_batch(spark, odd, scratch_dir):
     raw = read_feed(spark, odd, "txn_feed")
     landing = f"{scratch_dir}/landing"
