@@ -57,6 +57,8 @@ def _row_failure(rule: Rule) -> Column:
         return c.isNull()
     if rule.test == EXPRESSION:
         return F.coalesce(~rule.predicate, F.lit(False))
+    if rule.test == ACCEPTED_VALUES:
+        return F.coalesce(~c.isin(*rule.values), F.lit(False))
     raise ValueError(rule.test)
 
 
@@ -64,6 +66,14 @@ def _row_level(rule: Rule) -> bool:
     return rule.test in (NOT_NULL, EXPRESSION)
 
 
+def failing_row_counts(rules: list[Rule]) -> list[Column]:
+    """How many rows break each rule that a row can break by itself, as aggregates named by ``rule_id``.
+
+    They can be observed while a table is written, so that only broken rules need to read it for their failing rows.
+    """
+    return [F.count_if(_row_failure(r)).alias(r.rule_id) for r in rules if _row_level(r) or r.test == ACCEPTED_VALUES]
+
+
 def _report_row(rule: Rule, failures: Column) -> list[Column]:
     return [
         F.lit(rule.table).alias("table_name"),
@@ -132,6 +142,8 @@ def failing_rows(tables: dict[str, DataFrame], rules: list[Rule], keys: dict[str
     value rules report the offending value with the number of rows carrying it. A table is
     read once for all its row rules.
     """
+    if not rules:
+        return next(iter(tables.values())).sparkSession.createDataFrame([], "rule_id string, failing_key string, n bigint")
     parts = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:

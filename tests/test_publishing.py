@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from feedforge.operators.quality import EXPRESSION, NOT_NULL, UNIQUE, WARN, QualityCheckFailed, Rule
+from feedforge.operators.quality import ACCEPTED_VALUES, EXPRESSION, NOT_NULL, UNIQUE, WARN, QualityCheckFailed, Rule
 from feedforge.plans import marts, quality
 from feedforge.sources.store import current_version, read_published
 from pyspark.sql import functions as F
@@ -37,6 +37,28 @@ def test_marts_with_errors_are_held_back(spark, scratch_dir):
     assert seen("fct_transactions") == after[2]
 
 
+def test_stored_marts_are_read_only_for_broken_rules_and_keys(spark, scratch_dir, monkeypatch, capsys):
+    frames = {"fct_transactions": spark.createDataFrame([(1, "SAR"), (2, None)], "transaction_id long, currency_code string")}
+    positive = Rule("fct_transactions", "transaction_id", EXPRESSION, predicate=F.col("transaction_id") > 0, name="positive")
+    accepted = lambda *values: Rule("fct_transactions", "currency_code", ACCEPTED_VALUES, values=values)
+    find = marts.failing_rows
+
+    def explained(*args):
+        find(*args).explain()
+        return find(*args)
+
+    monkeypatch.setattr(marts, "failing_rows", explained)
+    for rules, scans, errors in (
+        ([positive, accepted("SAR")], 0, 0),
+        ([positive, accepted("SAR"), Rule("fct_transactions", "transaction_id", UNIQUE)], 1, 0),
+        ([positive, accepted("USD")], 1, 1),
+    ):
+        capsys.readouterr()
+        verdict = marts.publish_checked(spark, frames, rules, scratch_dir, AS_OF, NOW).first()
+        assert capsys.readouterr().out.count("FileScan") == scans
+        assert tuple(verdict) == ("fct_transactions", 2, errors, 0, not errors)
+
+
 def test_failed_rebuild_leaves_no_new_mart(spark, sf0001, scratch_dir, monkeypatch):
     counts = {r[0]: r[1] for r in marts.build_marts(spark, sf0001, scratch_dir, loaded_at=NOW).collect()}
     names = ["dim_unified_users", "fct_user_services", "fct_bills", "fct_transactions"]
