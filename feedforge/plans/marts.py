@@ -50,9 +50,10 @@ def publish_checked(
     for name, frame in frames.items():
         seen, months = Observation(), ()
         if name == "fct_bills":
-            # Each task writes one or two month folders, and every month is spread over as many tasks as it needs.
+            # Each task writes a few month folders, and a month is spread over as many tasks as it needs. Dealing bills
+            # out by range would do the same, but compute them twice, first to find the ranges.
             months = ("payment_year", "payment_month")
-            frame = frame.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *months, "bill_id")
+            frame = frame.hint("rebalance", *months)
         counted = frame.observe(seen, F.count("*").alias("rows"), *failing_row_counts([r for r in rules if r.table == name]))
         versions[name] = stage(stamped(counted), f"{out_dir}/{name}", months)
         stored[name] = spark.read.schema(frame.schema).parquet(versions[name])

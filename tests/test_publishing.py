@@ -8,6 +8,7 @@ from feedforge.operators.quality import ACCEPTED_VALUES, EXPRESSION, NOT_NULL, U
 from feedforge.plans import marts, quality
 from feedforge.sources.store import current_version, read_published
 from pyspark.sql import functions as F
+from tests.bags import bag
 
 NOW, AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), dt.date(2024, 7, 1)
 
@@ -59,6 +60,16 @@ def test_stored_marts_are_read_only_for_broken_rules_and_keys(spark, scratch_dir
         assert tuple(verdict) == ("fct_transactions", 2, errors, 0, not errors)
 
 
+def test_bills_are_computed_once_for_their_month_folders(spark, scratch_dir, monkeypatch, capsys):
+    bills = spark.createDataFrame([(i, 2024, i % 3 or None) for i in range(9)], "bill_id long, payment_year long, payment_month long")
+    store = marts.stage
+    monkeypatch.setattr(marts, "stage", lambda df, *args: df.explain() or store(df, *args))
+    marts.publish_checked(spark, {"fct_bills": bills}, [Rule("fct_bills", "bill_id", UNIQUE)], scratch_dir, AS_OF, NOW)
+    # A range partitioning samples its input before it reads it.
+    assert "rangepartitioning" not in capsys.readouterr().out
+    assert bag(read_published(spark, f"{scratch_dir}/fct_bills").select(*bills.columns)) == bag(bills)
+
+
 def test_failed_rebuild_leaves_no_new_mart(spark, sf0001, scratch_dir, monkeypatch):
     counts = {r[0]: r[1] for r in marts.build_marts(spark, sf0001, scratch_dir, loaded_at=NOW).collect()}
     names = ["dim_unified_users", "fct_user_services", "fct_bills", "fct_transactions"]
