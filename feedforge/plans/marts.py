@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -142,10 +141,11 @@ def refresh_reports(spark: SparkSession, root: str, out_dir: str | None = None)
     }
     counts = []
     for name, report in reports.items():
-        publish(report.withColumn("_loaded_at", F.lit(loaded_at)), f"{base}/reports/{name}")
-        stored = read_published(spark, f"{base}/reports/{name}")
-        counts.append(stored.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
-    return reduce(DataFrame.unionByName, counts)
+        seen = Observation()
+        counted = report.observe(seen, F.count("*").alias("rows"))
+        publish(counted.withColumn("_loaded_at", F.lit(loaded_at)), f"{base}/reports/{name}")
+        counts.append((name, seen.get["rows"]))
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
 def build_all_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

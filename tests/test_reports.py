@@ -7,8 +7,9 @@ import json
 
 import pytest
 
-from feedforge.plans import services, transactions, users
+from feedforge.plans import marts, services, transactions, users
 from feedforge.sources.feeds import FEED_SCHEMAS, feed_path
+from feedforge.sources.store import read_published
 
 
 def rows_of(df):
@@ -107,3 +108,17 @@ def test_people_and_their_services(spark, feeds):
     assert list(tenure.values()) == [(1, 1, 182, 182, dt.datetime(2024, 1, 1))]
     conflicts = {(r.source_system, r.conflict) for r in services.service_flag_conflicts(spark, feeds).collect()}
     assert conflicts == {("system_d", "active_but_ended"), ("system_e", "inactive_but_open")}
+
+
+def test_refreshed_reports_are_counted_as_stored(spark, tmp_path):
+    # No document is damaged, so the report of dead letters is empty.
+    for name, rows in FEEDS.items():
+        spark.createDataFrame(rows[:-1] if name == "txn_feed" else rows, FEED_SCHEMAS[name]).write.parquet(feed_path(str(tmp_path), name))
+    bill = ("1", "REF-1", "c1", "2024-06-01 10:00:00", "100", "15", "115", "SAR", "paid", "2024-06-01 09:00:00", dt.datetime(2024, 6, 2))
+    spark.createDataFrame([bill], FEED_SCHEMAS["bill_feed"]).write.parquet(feed_path(str(tmp_path), "bill_feed"))
+    report = marts.refresh_reports(spark, str(tmp_path), f"{tmp_path}/out")
+    assert report.inputFiles() == []  # counted while they were written, not read again
+    counts = dict(rows_of(report))
+    stored = {name: read_published(spark, f"{tmp_path}/out/reports/{name}").count() for name in counts}
+    assert counts == stored and len(counts) == 11
+    assert counts["dead_letter_report"] == 0 and counts["bills_by_reference"] == 1 and counts["source_participation"] == 2
