@@ -13,7 +13,7 @@ from feedforge.operators.quality import QualityCheckFailed
 from feedforge.operators.upsert import upsert_latest
 from feedforge.plans import bills
 from feedforge.sources.feeds import FEED_SCHEMAS
-from feedforge.sources.store import path_exists
+from feedforge.sources.store import path_exists, read_published
 
 
 def raw_rows(spark, rows):
@@ -137,3 +137,13 @@ def test_accepted_rows_are_parsed_once(spark, sf0001):
     plan = bills.accepted_rows(bills.raw_bills(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan
     assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+def test_stored_bills_are_read_once_for_their_month_folders(spark, scratch_dir, monkeypatch, capsys):
+    root = written_feed(spark, scratch_dir, [CASES[0]])
+    store = bills.publish
+    monkeypatch.setattr(bills, "publish", lambda df, *args, **how: df.explain() or store(df, *args, **how))
+    fact, _ = bills.build_bills(spark, root, f"{scratch_dir}/out")
+    # A range partitioning samples its input before it reads it.
+    assert "rangepartitioning" not in capsys.readouterr().out
+    assert fact.count() == read_published(spark, f"{scratch_dir}/out/fct_bills").count() == 1
