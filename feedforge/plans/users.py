@@ -386,7 +386,8 @@ def members_of(spark: SparkSession, root: str) -> DataFrame:
     Identity resolution runs when this is called; pass the result to the functions below
     that accept ``members`` so one job resolves identities and stages the feeds once.
     """
-    return cut_lineage(resolved_members(contact_records(spark, root)))
+    # Resolution reads the records three times, so they are stored as well.
+    return cut_lineage(resolved_members(cut_lineage(contact_records(spark, root))))
 
 
 def unified_users(

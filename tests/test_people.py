@@ -6,6 +6,7 @@ import pytest
 
 from feedforge.plans import users
 from feedforge.sources.feeds import FEED_SCHEMAS, feed_path
+from tests.bags import bag
 
 # Made-up people: three records share a mailbox, and two spell one name and one phone differently.
 FEEDS = {
@@ -64,3 +65,17 @@ def test_people_are_linked_within_a_provider_only(spark, feeds):
     assert sorted((r["provider"], r["source_system"]) for r in rows) == [("north", "system_a"), ("north", "system_b"), ("south", "system_b")]
     north, south = ({r["scoped_user_id"] for r in rows if r["provider"] == p} for p in ("north", "south"))
     assert len(north) == len(south) == 1 and north != south
+
+
+def test_feeds_are_staged_once_to_resolve_people(spark, feeds, monkeypatch):
+    resolve, sources = users.resolved_members, []
+
+    def resolved(records):
+        members = resolve(records)
+        sources.append(members.inputFiles())
+        return members
+
+    monkeypatch.setattr(users, "resolved_members", resolved)
+    members = users.members_of(spark, feeds)
+    assert sources == [[]]  # it reads the stored records, not the feeds
+    assert bag(members) == bag(resolve(users.contact_records(spark, feeds)))
